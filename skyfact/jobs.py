@@ -189,3 +189,48 @@ def airline_dimension_lookup_check(spark: SparkSession, data_dir: str) -> DataFr
 
 def quarantine_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quarantine_rejected_flights(flight_records(spark, data_dir))
+
+
+# ------------------------------------------------------------- data checks on raw records
+
+
+def drop_exact_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.drop_exact_repeats(flight_records(spark, data_dir))
+
+
+def unknown_reference_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_reference_codes(
+        flight_records(spark, data_dir), airport_lookup(spark, data_dir), carrier_lookup(spark, data_dir)
+    )
+
+
+def route_distance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.route_distance_conflicts(flight_records(spark, data_dir))
+
+
+def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_flight_keys(flight_records(spark, data_dir))
+
+
+def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.delivery_file_report(flight_records(spark, data_dir))
+
+
+def null_profile_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile_by_column(flight_records(spark, data_dir))
+
+
+def bad_date_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bad_date_values(flight_records(spark, data_dir))
+
+
+def clock_value_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.clock_value_anomalies(flight_records(spark, data_dir))
+
+
+def calendar_column_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.calendar_column_consistency(flight_records(spark, data_dir))
+
+
+def cause_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cause_sum_check(flight_records(spark, data_dir))
