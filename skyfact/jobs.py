@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfact.operators import cleaning, dimensions, facts, quality, reports, star
+from skyfact.operators import cleaning, dimensions, estimates, facts, model, network, quality, reports, star
 from skyfact.sources.tables import airport_lookup, carrier_lookup, flight_records
 
 
@@ -234,3 +234,42 @@ def calendar_column_consistency(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cause_sum_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cause_sum_check(flight_records(spark, data_dir))
+
+
+# ------------------------------------------------------------- estimates, network, model
+
+
+def approx_delay_percentiles_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_delay_percentiles_by_carrier(cleaned(spark, data_dir))
+
+
+def approx_distinct_tails_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_tails_by_carrier(cleaned(spark, data_dir))
+
+
+def approx_distinct_routes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_routes_by_month(cleaned(spark, data_dir))
+
+
+def approx_route_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_route_heavy_hitters(cleaned(spark, data_dir))
+
+
+def stratified_sample_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.stratified_sample_by_carrier(cleaned(spark, data_dir))
+
+
+def airport_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_reachability(cleaned(spark, data_dir))
+
+
+def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.min_hops_from_hub(cleaned(spark, data_dir))
+
+
+def airport_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.airport_hub_scores(cleaned(spark, data_dir))
+
+
+def delay_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.delay_flag_model(cleaned(spark, data_dir))
