@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfact.operators import cleaning, dimensions, estimates, facts, model, network, quality, reports, star
+from skyfact.plans import incremental, warehouse
+from skyfact.session import fresh_work_path
+from skyfact.sources.parquet import first_rows, read_written_table, write_table
 from skyfact.sources.tables import airport_lookup, carrier_lookup, flight_records
 
 
@@ -273,3 +276,48 @@ def airport_hub_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.delay_flag_model(cleaned(spark, data_dir))
+
+
+# ------------------------------------------------------------- jobs that write
+# Output goes to a new folder under the session's shared checkpoint folder
+# (``spark.checkpoint.dir``), one per run.
+
+
+def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, write the cleaned table, and return it read back and checked."""
+    return warehouse.clean_and_write(flight_records(spark, data_dir), fresh_work_path(spark, "clean_flights"))
+
+
+def clean_stage_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage cleaned flights as gzip CSV part files and read the stage back."""
+    return warehouse.stage_round_trip(cleaned(spark, data_dir), fresh_work_path(spark, "clean_stage"))
+
+
+def preview_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned table, then read back its first 1,000 rows in
+    source order with the declared types."""
+    path = fresh_work_path(spark, "clean_flights")
+    write_table(cleaning.clean_flights(flight_records(spark, data_dir)), path)
+    return first_rows(read_written_table(spark, path), 1000)
+
+
+def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean once, then build the warehouse from the written cleaned table
+    and export each non-empty table as a header CSV folder."""
+    base = fresh_work_path(spark, "warehouse_export")
+    clean = warehouse.clean_and_write(flight_records(spark, data_dir), f"{base}/clean_flights")
+    return warehouse.export_warehouse(clean, f"{base}/tables")
+
+
+def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every delivery file into a new target, one file per commit,
+    and return the committed rows."""
+    target = fresh_work_path(spark, "incremental_clean")
+    incremental.incremental_clean_load(flight_records(spark, data_dir), target)
+    return incremental.read_committed(spark, target)
+
+
+def upsert_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all cleaned flights into a new current-state table by natural key."""
+    table = fresh_work_path(spark, "current_flights")
+    return incremental.merge_into(spark, table, cleaned(spark, data_dir))
