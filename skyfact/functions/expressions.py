@@ -21,16 +21,15 @@ def _col(c: Column | str) -> Column:
 def parse_flight_date(text: Column | str, fmt: str = FLIGHT_DATE_FORMAT) -> Column:
     """Text to date when it is exactly ``fmt`` and names a real day, else NULL.
 
-    ``try_to_date`` alone accepts some shapes the format does not spell out
-    (single-digit fields, lenient days), so the parsed date must also print
-    back to the very same text.
+    ``try_to_date`` resolves strictly (no Feb 30, no single-digit fields,
+    no trailing text); for the default format the text must also have the
+    plain ``dddd-dd-dd`` shape, which rules out signed or wider years.
     """
     t = _col(text)
     parsed = F.try_to_date(t, fmt)
-    exact = F.date_format(parsed, fmt) == t
     if fmt == FLIGHT_DATE_FORMAT:
-        exact = exact & t.rlike(_FLIGHT_DATE_SHAPE)
-    return F.when(exact, parsed)
+        return F.when(t.rlike(_FLIGHT_DATE_SHAPE), parsed)
+    return parsed
 
 
 def is_missing(c: Column | str, dtype: T.DataType | None = None) -> Column:

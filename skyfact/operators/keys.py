@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfact.session import checkpoint_dir
+
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKETS = 1 << 18
 
@@ -30,6 +32,7 @@ def number_rows(
     order_cols: list[str],
     rows_per_bucket: int = ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1..N without gaps in ascending ``order_cols``.
 
@@ -37,9 +40,16 @@ def number_rows(
     integral column (a long row index, an integer id). One small aggregate
     (min, max, count of the leading column) sizes the buckets; the result
     does not depend on the input partitioning.
+
+    With ``materialize`` the input is first written to the checkpoint
+    folder, so an input that is costly to compute (an aggregation) is
+    computed once rather than once for sizing and once for numbering.
     """
     lead = order_cols[0]
     spark = df.sparkSession
+    if materialize:
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()
     if not n:
         return df.withColumn(name, F.lit(None).cast("long"))
@@ -74,4 +84,4 @@ def number_members(
     and ``first_seen``.
     """
     members = df.groupBy(*member_cols).agg(F.min(order_col).alias("first_seen"))
-    return number_rows(members, name, ["first_seen"])
+    return number_rows(members, name, ["first_seen"], materialize=True)
