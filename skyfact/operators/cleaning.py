@@ -93,8 +93,9 @@ def quarantine_rejected_flights(raw: DataFrame) -> DataFrame:
     Rejected rows plus cleaned rows are exactly the input rows.
     """
     df = drop_index_columns(raw)
+    src = F.col("src_file") if "src_file" in df.columns else F.lit(None).cast("string")
     return (
-        df.select("row_idx", "src_file", reject_reason(df).alias("reject_reason"))
+        df.select("row_idx", src.alias("src_file"), reject_reason(df).alias("reject_reason"))
         .where(F.col("reject_reason").isNotNull())
     )
 

@@ -134,22 +134,26 @@ def stream_airport_day_ops(
     source_dir: str,
     out_dir: str,
     checkpoint: str,
-    lateness: str = "150 days",
+    lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Airport-day operations measures kept up to date as records arrive.
 
-    The flight day is the event time; the watermark trails the latest day
-    seen by ``lateness``, so a record delivered months after its flight
-    month still updates its group, and groups older than that are dropped
-    from the state instead of being kept forever.
+    Every record updates its (airport, flight day) group however late it
+    arrives: re-sent delivery files can carry flights from years back, and
+    the final state must equal the batch fact. The state holds one row per
+    airport-day, so it grows with airports x days, not with flights. When
+    ``lateness`` is given (for example "120 days"), the flight day becomes
+    the event time with that watermark: groups older than it leave the
+    state and records older than it are ignored.
     """
     rows = clean_flights(read_flight_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
     rows = rows.where(F.col("FlightDate").isNotNull()).withColumn("_day", F.col("FlightDate").cast("timestamp"))
+    if lateness:
+        rows = rows.withWatermark("_day", lateness)
     agg = (
-        rows.withWatermark("_day", lateness)
-        .groupBy(F.col("OriginAirportID").alias("ID_Aeropuerto"), "_day")
+        rows.groupBy(F.col("OriginAirportID").alias("ID_Aeropuerto"), "_day")
         .agg(
             F.count(F.lit(1)).alias("Vuelos_Atendidos"),
             F.coalesce(F.sum("Cancelled"), F.lit(0)).cast("long").alias("Vuelos_Cancelados"),
