@@ -65,7 +65,9 @@ def approx_route_heavy_hitters(clean: DataFrame, share: float = 0.01) -> DataFra
         _rows().alias("vuelos_aprox")
     )
     total = counts.select(F.sum("vuelos_aprox")).scalar()
-    return counts.where(F.col("vuelos_aprox") >= total * F.lit(share))
+    return counts.withColumn("_total", total).where(F.col("vuelos_aprox") >= F.col("_total") * F.lit(share)).drop(
+        "_total"
+    )
 
 
 def stratified_sample_by_carrier(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

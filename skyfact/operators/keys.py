@@ -59,9 +59,10 @@ def number_rows(
     bucketed = df.withColumn(_B, F.floor((F.col(lead) - F.lit(int(lo))) / F.lit(width)).cast("long"))
     within = Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = bucketed.withColumn(_RN, F.row_number().over(within))
-    # Rows per bucket, then the running total of earlier buckets: at most
+    # Rows per bucket (a partial aggregate over the bucket column alone, no
+    # sort), then the running total of earlier buckets: at most
     # ``max_buckets`` rows, so the one-task window and the broadcast are bounded.
-    sizes = numbered.groupBy(_B).agg(F.max(_RN).alias("__n"))
+    sizes = bucketed.groupBy(_B).agg(F.count(F.lit(1)).alias("__n"))
     earlier = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_B, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_OFF))
     return (

@@ -98,20 +98,25 @@ def duplicate_flight_keys(raw: DataFrame) -> DataFrame:
     NaN equals NaN).
 
     Repeated keys are found with one counting aggregate; only their records
-    are then brought together to count files and versions, so the
-    distinct counting touches the repeated minority, not every record.
+    are then brought together. Files and versions are each a two-step
+    distinct count (group by key and value, then count per key), which is
+    combined map-side, so even one key holding a third of all records never
+    gathers its records, files or versions in one place.
     """
     key = NATURAL_FLIGHT_KEY
     repeated = raw.groupBy(*key).agg(_rows().alias("registros")).where(F.col("registros") >= 2)
     content = [c for c in raw.columns if c not in ("row_idx", "src_file")]
     rows = raw.join(repeated.select(*key), _null_safe_on(raw, repeated, key), "left_semi")
-    versions = rows.groupBy(*content).agg(F.collect_set("src_file").alias("_files"), _rows().alias("_n"))
-    per_key = versions.groupBy(*key).agg(
-        F.sum("_n").alias("registros"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_files")))).cast("long").alias("archivos"),
-        _rows().alias("versiones"),
+    versions = (
+        rows.groupBy(*content)
+        .agg(_rows().alias("_n"))
+        .groupBy(*key)
+        .agg(F.sum("_n").alias("registros"), _rows().alias("versiones"))
+    )
+    files = rows.select(*key, "src_file").distinct().groupBy(*key).agg(_rows().alias("archivos"))
+    return versions.join(files, _null_safe_on(versions, files, key)).select(
+        *[versions[c] for c in key], "registros", "archivos", "versiones"
     )
-    return per_key.select(*key, "registros", "archivos", "versiones")
 
 
 def malformed_date(text: Column | str) -> Column:

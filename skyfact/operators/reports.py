@@ -33,11 +33,16 @@ def _top(df: DataFrame, by: list[Column], keys: list[str], k: int) -> DataFrame:
     return df.orderBy(*by, *[F.col(c).asc_nulls_last() for c in keys]).limit(k)
 
 
-def _share_of_total(counts: DataFrame, count_col: str) -> Column:
-    """count * 100 / total of all groups, rounded; the total is a scalar
-    subquery over the already-grouped counts, not a second pass."""
+def with_share_of_total(counts: DataFrame, count_col: str, name: str) -> DataFrame:
+    """Add ``name`` = count * 100 / total of all groups, rounded. The total
+    is one scalar subquery over the already-grouped counts (not a second
+    pass over the rows), bound to a column once so it is planned once."""
     total = counts.select(F.sum(count_col)).scalar()
-    return round_ratio(F.col(count_col) * 100, total)
+    return (
+        counts.withColumn("_total", total)
+        .withColumn(name, round_ratio(F.col(count_col) * 100, F.col("_total")))
+        .drop("_total")
+    )
 
 
 # ---------------------------------------------------------------- five fixed reports
@@ -46,7 +51,7 @@ def _share_of_total(counts: DataFrame, count_col: str) -> Column:
 def top_airlines(clean: DataFrame, k: int = 5) -> DataFrame:
     """Carriers with the most flights, with their share of all flights."""
     counts = clean.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(_rows().alias("total_vuelos"))
-    out = counts.withColumn("porcentaje", _share_of_total(counts, "total_vuelos"))
+    out = with_share_of_total(counts, "total_vuelos", "porcentaje")
     return _top(out, [F.col("total_vuelos").desc()], ["aerolinea"], k)
 
 
@@ -215,7 +220,7 @@ def carrier_delay_causes(clean: DataFrame) -> DataFrame:
 def airport_departure_shares(clean: DataFrame) -> DataFrame:
     """Every origin airport's departures and share of all flights."""
     counts = clean.groupBy(F.col("OriginAirportID").alias("aeropuerto")).agg(_rows().alias("total_vuelos"))
-    return counts.withColumn("porcentaje", _share_of_total(counts, "total_vuelos"))
+    return with_share_of_total(counts, "total_vuelos", "porcentaje")
 
 
 def dest_airport_arrivals(clean: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from skyfact.operators.dimensions import (
     diversion_rows,
 )
 from skyfact.operators.facts import airport_day_measures
+from skyfact.operators.reports import with_share_of_total
 
 
 def _rows():
@@ -130,8 +131,7 @@ def diversion_airports(clean: DataFrame, airports: DataFrame) -> DataFrame:
 def delay_category_counts(clean: DataFrame) -> DataFrame:
     """Rows of the delay dimension per delay category, with their share."""
     counts = delay_rows(clean).groupBy(F.col("Retraso_Categoria").alias("categoria")).agg(_rows().alias("vuelos"))
-    total = counts.select(F.sum("vuelos")).scalar()
-    return counts.withColumn("porcentaje", round_ratio(F.col("vuelos") * 100, total))
+    return with_share_of_total(counts, "vuelos", "porcentaje")
 
 
 def carrier_code_history(clean: DataFrame, carriers: DataFrame) -> DataFrame:

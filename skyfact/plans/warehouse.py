@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfact.operators import cleaning, dimensions, facts, reports
@@ -16,15 +17,18 @@ from skyfact.sources import csv as csv_io
 from skyfact.sources import jdbc
 from skyfact.sources.parquet import read_written_table, write_table
 
-WAREHOUSE_TABLES: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
-    ("fact_vuelos", facts.fact_vuelos),
-    ("fact_operaciones_aeropuertos", facts.fact_operaciones_aeropuertos),
-    ("dim_aerolinea", dimensions.dim_aerolinea),
-    ("dim_aeropuerto", dimensions.dim_aeropuerto),
-    ("dim_tiempo", dimensions.dim_tiempo),
-    ("dim_cancelacion", dimensions.dim_cancelacion),
-    ("dim_desviaciones", dimensions.dim_desviaciones),
-    ("dim_retraso", dimensions.dim_retraso),
+# Each warehouse table with the keyless rows it is built from: a table is
+# empty exactly when those rows are, and checking them is a cheap
+# scan-and-filter that stops at the first row, unlike the numbered table.
+WAREHOUSE_TABLES: list[tuple[str, Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]] = [
+    ("fact_vuelos", facts.fact_vuelos, lambda c: c),
+    ("fact_operaciones_aeropuertos", facts.fact_operaciones_aeropuertos, lambda c: c.where(F.col("FlightDate").isNotNull())),
+    ("dim_aerolinea", dimensions.dim_aerolinea, lambda c: c),
+    ("dim_aeropuerto", dimensions.dim_aeropuerto, lambda c: c),
+    ("dim_tiempo", dimensions.dim_tiempo, lambda c: c),
+    ("dim_cancelacion", dimensions.dim_cancelacion, lambda c: c.where(F.col("CancellationCode").isNotNull())),
+    ("dim_desviaciones", dimensions.dim_desviaciones, dimensions.diversion_rows),
+    ("dim_retraso", dimensions.dim_retraso, dimensions.delay_rows),
 ]
 
 REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
@@ -51,17 +55,17 @@ def stage_round_trip(clean: DataFrame, path: str) -> DataFrame:
 
 def build_warehouse(clean: DataFrame) -> dict[str, DataFrame]:
     """The two facts and six dimensions, by name."""
-    return {name: build(clean) for name, build in WAREHOUSE_TABLES}
+    return {name: build(clean) for name, build, _ in WAREHOUSE_TABLES}
 
 
-def export_tables(tables: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int, bool]]:
-    """Write each non-empty table as a header CSV folder ``<out_dir>/<name>``
-    (replacing earlier output) and return (name, rows, written) per table.
-    Row counts are taken from the written files, which also checks that
-    they read back."""
+def export_tables(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tuple[str, int, bool]]:
+    """Write each table marked non-empty as a header CSV folder
+    ``<out_dir>/<name>`` (replacing earlier output) and return (name, rows,
+    written) per table. Row counts are taken from the written files, which
+    also checks that they read back."""
     done = []
-    for name, df in tables.items():
-        if df.isEmpty():
+    for name, (df, empty) in tables.items():
+        if empty:
             done.append((name, 0, False))
             continue
         path = f"{out_dir.rstrip('/')}/{name}"
@@ -70,6 +74,16 @@ def export_tables(tables: dict[str, DataFrame], out_dir: str) -> list[tuple[str,
     return done
 
 
+def warehouse_for_export(clean: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
+    """Each warehouse table with whether it is empty (decided on its keyless
+    input rows, so an empty table is never built)."""
+    out = {}
+    for name, build, rows in WAREHOUSE_TABLES:
+        empty = rows(clean).isEmpty()
+        out[name] = (None if empty else build(clean), empty)
+    return out
+
+
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -81,7 +95,7 @@ EXPORT_SCHEMA = T.StructType(
 
 def export_warehouse(clean: DataFrame, out_dir: str) -> DataFrame:
     """Build and export the warehouse; one summary row per table."""
-    summary = export_tables(build_warehouse(clean), out_dir)
+    summary = export_tables(warehouse_for_export(clean), out_dir)
     return clean.sparkSession.createDataFrame(summary, EXPORT_SCHEMA)
 
 
@@ -112,7 +126,7 @@ def full_warehouse_run(
     base = work_dir.rstrip("/")
     clean = clean_and_write(raw, f"{base}/clean_flights")
     stage_round_trip(clean, f"{base}/clean_stage")
-    exported = export_tables(build_warehouse(clean), f"{base}/warehouse")
+    exported = export_tables(warehouse_for_export(clean), f"{base}/warehouse")
     jdbc.load_table(clean, jdbc_url, "vuelos", mode="overwrite", properties=jdbc_properties)
     loaded = jdbc.read_table(spark, jdbc_url, "vuelos", properties=jdbc_properties)
     rows = [("vuelos", "table", loaded.count())]
