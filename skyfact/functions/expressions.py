@@ -60,22 +60,29 @@ def valid_hhmm(hhmm: Column | str, allow_2400: bool) -> Column:
 
 def round_ratio(num: Column | str, den: Column | str, places: int = 2) -> Column:
     """``num / den`` rounded to ``places`` decimals, halves away from zero,
-    computed on the exact decimal value rather than on a double quotient.
+    as if computed on the exact decimal value rather than a double quotient.
 
     ``num`` and ``den`` may be any numbers with at most four decimals
-    (counts, sums of whole minutes). The quotient is found with
-    exact decimal remainder arithmetic, so 1.005 rounds to 1.01 and a value
-    a hair below a half never rounds up. NULL when ``den`` is 0 or NULL.
+    (counts, sums of whole minutes). The quotient is taken in double
+    precision, which is exact enough to round correctly unless it lies
+    within 1e-6 of a rounding half (or is huge); only those rows take the
+    exact path, decimal remainder arithmetic, so 1.005 rounds to 1.01 and a
+    value a hair below a half never rounds up. NULL when ``den`` is 0 or
+    NULL.
     """
     num, den = _col(num), _col(den)
     p = 10**places
+    q = num.cast("double") * F.lit(float(p)) / den.cast("double")
+    aq = F.abs(q)
+    off_half = F.abs(aq - F.floor(aq) - F.lit(0.5))
+    fast = F.signum(q) * F.floor(aq + F.lit(0.5)) / F.lit(float(p))
     a = F.abs(num).cast("decimal(38,4)")
     d = den.cast("decimal(38,4)")
     x = a * F.lit(2 * p) + d
     y = d * F.lit(2)
-    q = ((x - x % y) / y).cast("long")
-    r = F.signum(num).cast("long") * q
-    return F.when(den > 0, r.cast("double") / F.lit(float(p)))
+    k = ((x - x % y) / y).cast("long")
+    exact = (F.signum(num).cast("long") * k).cast("double") / F.lit(float(p))
+    return F.when(den > 0, F.when((aq < F.lit(1e9)) & (off_half > F.lit(1e-6)), fast).otherwise(exact))
 
 
 def row_mean(a: Column | str, b: Column | str) -> Column:
