@@ -22,7 +22,7 @@ from skyfact.functions.expressions import (
 )
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL as _CLEAN
 from skyfact.operators.cleaning import reject_reason
-from skyfact.schema import CAUSE_COLUMNS, NATURAL_FLIGHT_KEY, RAW_FLIGHT_NAMES
+from skyfact.schema import CAUSE_COLUMNS, NATURAL_FLIGHT_KEY, RAW_FLIGHT_COLUMNS, RAW_FLIGHT_NAMES
 
 
 def _rows():
@@ -282,6 +282,13 @@ BAD_DATE_VALUES_SQL = f"""
 SELECT FlightDate AS valor, count(*) AS registros FROM flight_records
 WHERE FlightDate IS NOT NULL AND NOT coalesce({_DATE_OK}, false) GROUP BY 1"""
 
+NULL_PROFILE_BY_COLUMN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS columna, count(*) FILTER (WHERE \"{n}\" IS NULL) AS nulos, "
+    + (f"count(*) FILTER (WHERE isnan(\"{n}\"))" if isinstance(t, (T.DoubleType, T.FloatType)) else "CAST(0 AS BIGINT)")
+    + " AS nan, count(*) AS registros FROM flight_records"
+    for n, t in RAW_FLIGHT_COLUMNS
+)
+
 CLOCK_VALUE_ANOMALIES_SQL = """
 WITH v AS (
   SELECT 'CRSDepTime' AS columna, CAST(CRSDepTime AS DOUBLE) AS valor, false AS a FROM flight_records
