@@ -86,3 +86,67 @@ def number_members(
     """
     members = df.groupBy(*member_cols).agg(F.min(order_col).alias("first_seen"))
     return number_rows(members, name, ["first_seen"], materialize=True)
+
+
+def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
+def number_within_groups(
+    df: DataFrame,
+    name: str,
+    group_cols: list[str],
+    order_cols: list[str],
+    hot_rows: int = ROWS_PER_BUCKET,
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``name`` = 1..n within each group in ascending ``order_cols``
+    (which must be unique within a group). NULL group values form groups.
+
+    Groups are first counted (a map-side combined aggregate). Groups of at
+    most ``hot_rows`` rows are numbered with one window per group. Larger
+    groups are range-partitioned on (group, order) into balanced slices,
+    the slice of every row is fixed by a reliable checkpoint, rows are
+    numbered within (slice, group) and shifted by the group's rows in
+    earlier slices. So no task ever holds more than about ``hot_rows`` rows
+    of one group, however large the group is.
+
+    Returns (ordinary rows, rows of oversized groups), both numbered, so a
+    caller can use window functions on the first and joins on the second.
+    """
+    spark = df.sparkSession
+    order = [F.col(c).asc_nulls_first() for c in order_cols]
+    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__gn"))
+    hot = sizes.where(F.col("__gn") > hot_rows).select(*group_cols)
+    hot_count = hot.count()
+    plain = Window.partitionBy(*group_cols).orderBy(*order)
+    if hot_count == 0:
+        return df.withColumn(name, F.row_number().over(plain).cast("long")), df.limit(0).withColumn(
+            name, F.lit(None).cast("long")
+        )
+    checkpoint_dir(spark)
+    hot = hot.checkpoint(eager=True)
+    ordinary = df.join(hot, _null_safe(df, hot, group_cols), "left_anti")
+    big = df.join(hot, _null_safe(df, hot, group_cols), "left_semi")
+    big_rows = big.count()
+    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), math.ceil(big_rows / hot_rows))
+    sliced = (
+        big.repartitionByRange(slices, *[F.col(c).asc_nulls_first() for c in group_cols], *order)
+        .withColumn("__slice", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    within = Window.partitionBy("__slice", *group_cols).orderBy(*order)
+    counted = sliced.groupBy(*group_cols, "__slice").agg(F.count(F.lit(1)).alias("__sn"))
+    earlier = Window.partitionBy(*group_cols).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.select(
+        *group_cols, "__slice", F.coalesce(F.sum("__sn").over(earlier), F.lit(0)).alias("__off")
+    )
+    numbered = sliced.withColumn("__rn", F.row_number().over(within))
+    joined = numbered.join(F.broadcast(offsets), _null_safe(numbered, offsets, group_cols + ["__slice"]))
+    big_out = joined.select(
+        *[numbered[c] for c in df.columns], (F.col("__off") + F.col("__rn")).cast("long").alias(name)
+    )
+    return ordinary.withColumn(name, F.row_number().over(plain).cast("long")), big_out

@@ -21,6 +21,7 @@ from skyfact.functions.expressions import (
     sum_or_zero,
 )
 from skyfact.functions.expressions import sql_round_ratio as _r
+from skyfact.operators.keys import number_within_groups
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL as _CLEAN
 
 
@@ -355,24 +356,34 @@ def tail_daily_legs(clean: DataFrame) -> DataFrame:
     )
 
 
-def tail_delay_propagation(clean: DataFrame, threshold: float = 15) -> DataFrame:
+def tail_delay_propagation(clean: DataFrame, threshold: float = 15, hot_rows: int = 1 << 20) -> DataFrame:
     """Each aircraft's legs within a day in scheduled order, with the previous
     leg's arrival delay and whether a late arrival carried into a late
     departure of the next leg.
 
-    The window is partitioned by (aircraft, day), so a window holds one
-    aircraft-day; records without an aircraft or a parsed date are left out.
+    Legs are numbered within (aircraft, day) by scheduled departure (then
+    source order). Ordinary aircraft-days take the previous leg with a
+    window; an aircraft-day larger than ``hot_rows`` legs (a placeholder
+    registration, say) is split across tasks and its previous legs are found
+    by an equi-join on (aircraft, day, leg number), so no task holds it whole.
+    Records without an aircraft or a parsed date are left out.
     """
-    w = Window.partitionBy("Tail_Number", "FlightDate").orderBy("CRSDepTime", "row_idx")
-    legs = clean.where(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull())
-    prev_arr = F.lag("ArrDelayMinutes").over(w)
-    out = legs.select(
+    group = ["Tail_Number", "FlightDate"]
+    legs = clean.where(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()).select(
+        "row_idx", *group, "CRSDepTime", "DepDelayMinutes", "ArrDelayMinutes"
+    )
+    ordinary, big = number_within_groups(legs, "tramo", group, ["CRSDepTime", "row_idx"], hot_rows)
+    w = Window.partitionBy(*group).orderBy(F.col("tramo"))
+    ordinary = ordinary.withColumn("_prev", F.lag("ArrDelayMinutes").over(w))
+    before = big.select(*group, (F.col("tramo") + 1).alias("tramo"), F.col("ArrDelayMinutes").alias("_prev"))
+    big = big.join(before, group + ["tramo"], "left")
+    out = ordinary.unionByName(big).select(
         F.col("Tail_Number").alias("matricula"),
         F.col("FlightDate").alias("fecha"),
-        F.row_number().over(w).cast("int").alias("tramo"),
+        F.col("tramo").cast("int").alias("tramo"),
         "row_idx",
         "CRSDepTime",
-        prev_arr.alias("retraso_llegada_previo"),
+        F.col("_prev").alias("retraso_llegada_previo"),
         F.col("DepDelayMinutes").alias("retraso_salida"),
         F.col("ArrDelayMinutes").alias("retraso_llegada"),
     )
