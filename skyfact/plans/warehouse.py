@@ -133,3 +133,16 @@ def full_warehouse_run(
     rows += [(name, "table", n) for name, n, _ in exported]
     rows += [(name, "report", df.count()) for name, df in run_reports(loaded).items()]
     return spark.createDataFrame(rows, RUN_SCHEMA)
+
+
+def register_views(clean: DataFrame, view_prefix: str = "") -> list[str]:
+    """Register the cleaned flights as ``vuelos`` and the eight warehouse
+    tables under their own names as temporary views, for ad-hoc Spark SQL
+    (names with accents need backticks, e.g. `Año`). Returns the names."""
+    names = []
+    clean.createOrReplaceTempView(f"{view_prefix}vuelos")
+    names.append(f"{view_prefix}vuelos")
+    for name, df in build_warehouse(clean).items():
+        df.createOrReplaceTempView(f"{view_prefix}{name}")
+        names.append(f"{view_prefix}{name}")
+    return names

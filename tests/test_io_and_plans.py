@@ -201,3 +201,19 @@ def test_streams_equal_batch_results_across_restart(spark, raw, scratch_dir):
     _same(streams.read_carrier_counts(spark, outs["counts"]), counts, ["aerolinea", "total_vuelos"])
     ops = airport_day_measures(clean)
     _same(streams.read_airport_day_ops(spark, outs["ops"]), ops, streams.AIRPORT_DAY_COLUMNS)
+
+
+def test_views_answer_spark_sql(spark, raw):
+    clean = clean_flights(raw)
+    names = warehouse.register_views(clean, "t_")
+    assert names[0] == "t_vuelos" and len(names) == 9
+    by_sql = spark.sql(
+        "SELECT Reporting_Airline AS aerolinea, count(*) AS total_vuelos FROM t_vuelos "
+        "GROUP BY Reporting_Airline ORDER BY total_vuelos DESC, aerolinea LIMIT 5"
+    )
+    _same(by_sql, top_airlines(clean), ["aerolinea", "total_vuelos"])
+    seasons = spark.sql(
+        "SELECT `Estación`, count(*) AS n FROM t_fact_vuelos f JOIN t_dim_tiempo t ON f.ID_Tiempo = t.ID_Tiempo "
+        "GROUP BY `Estación`"
+    ).collect()
+    assert sum(r.n for r in seasons) == clean.where(F.col("FlightDate").isNotNull()).count()
