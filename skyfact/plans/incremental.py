@@ -5,12 +5,18 @@ partition of the target with dynamic partition overwrite, then records the
 file in a commit log. A stop at any moment loses nothing: an uncommitted
 file is simply redone, and its partition is replaced rather than appended
 to, so no row is ever doubled. Readers see committed files only.
+
+Current-state merges keep one row per natural flight key, the latest
+delivery winning, in a table split by flight month; a merge rewrites only
+the months its updates touch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,27 +109,71 @@ def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_by_key(updates if current is None else current.unionByName(updates))
 
 
+_MONTH = "flight_month"
+_NO_DATE = "none"
+
+
+def _month_of() -> Column:
+    return F.coalesce(F.date_format("FlightDate", "yyyy-MM"), F.lit(_NO_DATE))
+
+
+def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    return _read_or_none(spark, f"{table_dir}/{_VERSIONS}")
+
+
+def _latest_folders(manifest: DataFrame, months: list[str] | None = None) -> list[tuple[str, str]]:
+    """(month, folder) of the newest version of each month (all months, or
+    those listed). The manifest has one row per month and merge, so it stays
+    small: calendar months times merges."""
+    m = manifest if months is None else manifest.where(F.col(_MONTH).isin(months))
+    best = m.groupBy(_MONTH).agg(F.max_by("folder", "version").alias("folder"))
+    return [(r[0], r[1]) for r in best.collect()]
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The latest committed version of a current-state table, if any."""
-    log = _read_or_none(spark, f"{table_dir.rstrip('/')}/{_VERSIONS}")
-    if log is None:
+    """The current-state table: the newest version of every month."""
+    table_dir = table_dir.rstrip("/")
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
         return None
-    v = log.agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/version={v:08d}")
+    paths = [f"{table_dir}/{folder}/{_MONTH}={month}" for month, folder in _latest_folders(manifest)]
+    return spark.read.parquet(*paths).select(*CLEAN_FLIGHT_NAMES)
 
 
 def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
-    """Merge cleaned ``updates`` into the current-state table at
-    ``table_dir``. Each merge writes a new version folder, then records it,
-    so readers never see a half-written state and the version being read
-    is never overwritten."""
+    """Merge cleaned ``updates`` into the current-state table at ``table_dir``.
+
+    The table is split by flight month; every version of a natural key has
+    the same flight date, so it lives in one month. A merge reads and
+    rewrites only the months its updates touch (a delivery file touches a
+    few), writing them into a new folder and then recording them in the
+    manifest: readers never see a half-written state, and no folder that is
+    read is ever overwritten.
+    """
     table_dir = table_dir.rstrip("/")
-    log = _read_or_none(spark, f"{table_dir}/{_VERSIONS}")
-    last = log.agg(F.max("version")).first()[0] if log is not None else None
-    current = read_current(spark, table_dir) if last is not None else None
-    v = (last or 0) + 1
-    merge_latest(current, updates).write.mode("overwrite").parquet(f"{table_dir}/version={v:08d}")
-    spark.createDataFrame([(v,)], T.StructType([T.StructField("version", T.LongType())])).write.mode(
-        "append"
-    ).parquet(f"{table_dir}/{_VERSIONS}")
+    manifest = _manifest(spark, table_dir)
+    updates = updates.select(*CLEAN_FLIGHT_NAMES)
+    months = [r[0] for r in updates.select(_month_of().alias("m")).distinct().collect()]
+    current = None
+    version = 1
+    if manifest is not None:
+        version = manifest.agg(F.max("version")).first()[0] + 1
+        touched = _latest_folders(manifest, months)
+        if touched:
+            current = spark.read.parquet(
+                *[f"{table_dir}/{folder}/{_MONTH}={month}" for month, folder in touched]
+            ).select(*CLEAN_FLIGHT_NAMES)
+    folder = f"version={version:08d}-{uuid.uuid4().hex[:8]}"
+    merged = merge_latest(current, updates).withColumn(_MONTH, _month_of())
+    merged.write.partitionBy(_MONTH).parquet(f"{table_dir}/{folder}")
+    schema = T.StructType(
+        [
+            T.StructField(_MONTH, T.StringType()),
+            T.StructField("version", T.LongType()),
+            T.StructField("folder", T.StringType()),
+        ]
+    )
+    spark.createDataFrame([(m, version, folder) for m in months], schema).write.mode("append").parquet(
+        f"{table_dir}/{_VERSIONS}"
+    )
     return read_current(spark, table_dir)
