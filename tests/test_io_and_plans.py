@@ -217,3 +217,21 @@ def test_views_answer_spark_sql(spark, raw):
         "GROUP BY `Estación`"
     ).collect()
     assert sum(r.n for r in seasons) == clean.where(F.col("FlightDate").isNotNull()).count()
+
+
+def test_malformed_values_fail_without_ansi_too(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "bad_noansi")
+    os.makedirs(path)
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for body in ("row_idx,Year,DepTime\n1,2020,9x5\n", "row_idx,Year,DepTime\n1,20x0,905\n"):
+            with open(os.path.join(path, "f.csv"), "w", encoding="iso-8859-1") as f:
+                f.write(body)
+            with pytest.raises(Exception):
+                csv_io.read_flight_csv(spark, path).collect()
+        with open(os.path.join(path, "f.csv"), "w", encoding="iso-8859-1") as f:
+            f.write("row_idx,Year,DepTime,TaxiIn\n1,2020.0,905,NaN\n2,,,NA\n")
+        got = [tuple(r) for r in csv_io.read_flight_csv(spark, path).select("row_idx", "Year", "DepTime", "TaxiIn").collect()]
+        assert sorted(got) == [(1, 2020, 905.0, None), (2, None, None, None)]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
