@@ -53,10 +53,13 @@ def number_rows(
     lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()
     if not n:
         return df.withColumn(name, F.lit(None).cast("long"))
+    lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     buckets = max(1, min(max_buckets, max(parallel, math.ceil(n / rows_per_bucket))))
-    width = (int(hi) - int(lo)) // buckets + 1
-    bucketed = df.withColumn(_B, F.floor((F.col(lead) - F.lit(int(lo))) / F.lit(width)).cast("long"))
+    width = (hi - lo) // buckets + 1
+    # NULL leading values sort first, so they take bucket -1.
+    bucket = F.coalesce(F.floor((F.col(lead) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
+    bucketed = df.withColumn(_B, bucket)
     within = Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = bucketed.withColumn(_RN, F.row_number().over(within))
     # Rows per bucket (a partial aggregate over the bucket column alone, no
