@@ -148,7 +148,9 @@ def number_within_groups(
         *group_cols, "__slice", F.coalesce(F.sum("__sn").over(earlier), F.lit(0)).alias("__off")
     )
     numbered = sliced.withColumn("__rn", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), _null_safe(numbered, offsets, group_cols + ["__slice"]))
+    # One row per (oversized group, slice): about twice the number of slices.
+    # Spark broadcasts it when its measured size allows, else joins by hash.
+    joined = numbered.join(offsets, _null_safe(numbered, offsets, group_cols + ["__slice"]))
     big_out = joined.select(
         *[numbered[c] for c in df.columns], (F.col("__off") + F.col("__rn")).cast("long").alias(name)
     )
