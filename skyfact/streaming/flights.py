@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skyfact.functions.expressions import row_mean, sum_or_zero
 from skyfact.operators.cleaning import clean_flights
+from skyfact.operators.facts import airport_day_aggregates, mean_of_mean_delays
 from skyfact.schema import CLEAN_FLIGHT_NAMES, RAW_FLIGHT_SCHEMA
 
 
@@ -154,24 +154,9 @@ def stream_airport_day_ops(
         rows = rows.withWatermark("_day", lateness)
     agg = (
         rows.groupBy(F.col("OriginAirportID").alias("ID_Aeropuerto"), "_day")
-        .agg(
-            F.count(F.lit(1)).alias("Vuelos_Atendidos"),
-            F.coalesce(F.sum("Cancelled"), F.lit(0)).cast("long").alias("Vuelos_Cancelados"),
-            F.avg("DepDelayMinutes").alias("Retrasos_Promedio_Salida"),
-            F.avg("ArrDelayMinutes").alias("Retrasos_Promedio_Llegada"),
-            sum_or_zero("TaxiOut").alias("Total_TaxiOut"),
-            sum_or_zero("TaxiIn").alias("Total_TaxiIn"),
-            sum_or_zero("CarrierDelay").alias("Retrasos_Aerolinea"),
-            sum_or_zero("WeatherDelay").alias("Retrasos_Clima"),
-            sum_or_zero("NASDelay").alias("Retrasos_Trafico_Aereo"),
-            sum_or_zero("SecurityDelay").alias("Retrasos_Seguridad"),
-            sum_or_zero("LateAircraftDelay").alias("Retrasos_Llegada_Tardia_Avion"),
-            F.count_if(F.col("DepDelayMinutes") > 60).alias("Retrasos_Severos"),
-        )
+        .agg(*airport_day_aggregates())
         .withColumn("ID_Tiempo", F.to_date("_day"))
-        .withColumn(
-            "Retrasos_Promedio_Total", row_mean("Retrasos_Promedio_Salida", "Retrasos_Promedio_Llegada")
-        )
+        .withColumn("Retrasos_Promedio_Total", mean_of_mean_delays())
         .select(*AIRPORT_DAY_COLUMNS)
     )
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
