@@ -558,3 +558,12 @@ SELECT Year AS anio, Month AS mes, count(*) AS registros,
        {_r("count_if(Cancelled = 1) * 100", "count(*)")} AS porcentaje_cancelados,
        CAST(count_if(Diverted = 1) AS BIGINT) AS desviados
 FROM flight_records GROUP BY 1, 2"""
+
+TAIL_DELAY_PROPAGATION_SQL = f"""{_W}, l AS (
+  SELECT Tail_Number AS matricula, FlightDate AS fecha,
+         CAST(row_number() OVER w AS INTEGER) AS tramo, row_idx, CRSDepTime,
+         lag(ArrDelayMinutes) OVER w AS retraso_llegada_previo,
+         DepDelayMinutes AS retraso_salida, ArrDelayMinutes AS retraso_llegada
+  FROM clean WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL
+  WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime NULLS FIRST, row_idx))
+SELECT *, coalesce(retraso_llegada_previo > 15 AND retraso_salida > 15, false) AS propagado FROM l"""

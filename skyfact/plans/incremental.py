@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyfact.operators.cleaning import clean_flights
+from skyfact.operators.cleaning import CLEANED_ROWS_SQL, clean_flights
 from skyfact.schema import CLEAN_FLIGHT_NAMES, NATURAL_FLIGHT_KEY
 
 _DATA = "data"
@@ -177,3 +177,14 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataF
         f"{table_dir}/{_VERSIONS}"
     )
     return read_current(spark, table_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Current state after merging every cleaned row: per natural key the row of
+# the greatest (src_file, row_idx).
+LATEST_FLIGHTS_SQL = f"""WITH clean AS ({CLEANED_ROWS_SQL})
+SELECT * FROM clean
+QUALIFY row_number() OVER (
+  PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, CRSDepTime
+  ORDER BY src_file DESC, row_idx DESC) = 1"""

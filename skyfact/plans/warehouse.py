@@ -146,3 +146,37 @@ def register_views(clean: DataFrame, view_prefix: str = "") -> list[str]:
         df.createOrReplaceTempView(f"{view_prefix}{name}")
         names.append(f"{view_prefix}{name}")
     return names
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TABLE_SQL = [
+    ("fact_vuelos", facts.FACT_VUELOS_SQL),
+    ("fact_operaciones_aeropuertos", facts.FACT_OPERACIONES_AEROPUERTOS_SQL),
+    ("dim_aerolinea", dimensions.DIM_AEROLINEA_SQL),
+    ("dim_aeropuerto", dimensions.DIM_AEROPUERTO_SQL),
+    ("dim_tiempo", dimensions.DIM_TIEMPO_SQL),
+    ("dim_cancelacion", dimensions.DIM_CANCELACION_SQL),
+    ("dim_desviaciones", dimensions.DIM_DESVIACIONES_SQL),
+    ("dim_retraso", dimensions.DIM_RETRASO_SQL),
+]
+_REPORT_SQL = [
+    ("top_airlines", reports.TOP_AIRLINES_SQL),
+    ("airport_delays", reports.AIRPORT_DELAYS_SQL),
+    ("cancellation_rates", reports.CANCELLATION_RATES_SQL),
+    ("delays_by_hour", reports.DELAYS_BY_HOUR_SQL),
+    ("route_overruns", reports.ROUTE_OVERRUNS_SQL),
+]
+
+# Row count of each exported table and whether it was written.
+EXPORT_SUMMARY_SQL = "SELECT table_name, row_count, row_count > 0 AS written FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM ({q})" for n, q in _TABLE_SQL
+) + "\n)"
+
+# Rows of every artifact of the full run: the loaded table, the eight
+# warehouse tables and the five reports.
+FULL_RUN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'vuelos' AS artifact, 'table' AS kind, count(*) AS row_count FROM ({cleaning.CLEANED_ROWS_SQL})"]
+    + [f"SELECT '{n}', 'table', count(*) FROM ({q})" for n, q in _TABLE_SQL]
+    + [f"SELECT '{n}', 'report', count(*) FROM ({q})" for n, q in _REPORT_SQL]
+)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from skyfact.operators.cleaning import clean_flights
-from skyfact.operators.facts import airport_day_aggregates, mean_of_mean_delays
+from skyfact.operators.cleaning import CLEANED_ROWS_SQL, clean_flights
+from skyfact.operators.facts import FACT_OPERACIONES_AEROPUERTOS_SQL, airport_day_aggregates, mean_of_mean_delays
 from skyfact.schema import CLEAN_FLIGHT_NAMES, RAW_FLIGHT_SCHEMA
 
 
@@ -167,3 +167,12 @@ def stream_airport_day_ops(
 
 def read_airport_day_ops(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_changes(spark, out_dir, ["ID_Aeropuerto", "ID_Tiempo"]).select(*AIRPORT_DAY_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What the streaming aggregates hold once the whole table has arrived.
+
+RUNNING_CARRIER_COUNTS_SQL = f"""SELECT Reporting_Airline AS aerolinea, count(*) AS total_vuelos
+FROM ({CLEANED_ROWS_SQL}) GROUP BY 1"""
+
+AIRPORT_DAY_STATE_SQL = f"""SELECT * EXCLUDE (ID_Operacion) FROM ({FACT_OPERACIONES_AEROPUERTOS_SQL})"""
