@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyfact.operators.cleaning import CLEANED_ROWS_SQL
 from skyfact.session import checkpoint_dir
 
 
@@ -150,3 +151,25 @@ def airport_hub_scores(
         if delta is not None and delta < tol:
             break
     return rank.select(F.col("id").cast("int").alias("aeropuerto"), F.col("s").alias("puntaje"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EDGES = f"""clean AS ({CLEANED_ROWS_SQL}),
+e AS (SELECT DISTINCT OriginAirportID AS src, DestAirportID AS dst FROM clean),
+n AS (SELECT src AS id FROM e UNION SELECT dst FROM e)"""
+
+# Smallest airport id reachable from each airport, links taken both ways.
+CONNECTED_PARTS_SQL = f"""WITH RECURSIVE {_EDGES},
+u AS (SELECT src, dst FROM e UNION SELECT dst, src FROM e),
+r(a, c) AS (SELECT id, id FROM n UNION SELECT u.dst, r.c FROM r JOIN u ON u.src = r.a)
+SELECT CAST(a AS INTEGER) AS aeropuerto, CAST(min(c) AS INTEGER) AS componente FROM r GROUP BY a"""
+
+# Fewest directed flights from the busiest origin airport (ties to the
+# smallest id); path lengths are capped at the node count, which no
+# shortest path exceeds.
+HOPS_FROM_HUB_SQL = f"""WITH RECURSIVE {_EDGES},
+h AS (SELECT OriginAirportID AS id FROM clean GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+r(a, d) AS (SELECT id, 0 FROM h
+            UNION SELECT e.dst, r.d + 1 FROM r JOIN e ON e.src = r.a WHERE r.d < (SELECT count(*) FROM n))
+SELECT CAST(a AS INTEGER) AS aeropuerto, CAST(min(d) AS INTEGER) AS saltos FROM r GROUP BY a"""
