@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,16 +61,18 @@ def build_warehouse(clean: DataFrame) -> dict[str, DataFrame]:
 def export_tables(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tuple[str, int, bool]]:
     """Write each table marked non-empty as a header CSV folder
     ``<out_dir>/<name>`` (replacing earlier output) and return (name, rows,
-    written) per table. Rows are counted by an observation on the write
-    itself, so counting costs no second pass."""
+    written) per table. Rows are counted from the written files (a line
+    count, no parsing), which also checks that they read back. A Spark
+    ``Observation`` on the write would save that read, but it leaves the
+    session unable to serialize some later closures (Spark ML fits)."""
     done = []
     for name, (df, empty) in tables.items():
         if empty:
             done.append((name, 0, False))
             continue
-        seen = Observation(f"export_{name}")
-        csv_io.write_csv(df.observe(seen, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}")
-        done.append((name, int(seen.get["rows"]), True))
+        path = f"{out_dir.rstrip('/')}/{name}"
+        csv_io.write_csv(df, path)
+        done.append((name, csv_io.read_text_csv(df.sparkSession, path).count(), True))
     return done
 
 
