@@ -37,11 +37,18 @@ def read_flight_stream(
     return r.parquet(source_dir)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    q = writer.trigger(availableNow=True).start() if available_now else writer.start()
+def _run(writer, available_now: bool, trigger_every: str | None = None) -> StreamingQuery:
+    """Start the query. With ``available_now`` it processes what has landed
+    (in as many micro-batches as its file limit needs) and returns when
+    done; otherwise it keeps running, every ``trigger_every`` (e.g.
+    "1 minute") or as fast as files arrive, until the caller stops it."""
     if available_now:
+        q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
-    return q
+        return q
+    if trigger_every:
+        writer = writer.trigger(processingTime=trigger_every)
+    return writer.start()
 
 
 def stream_clean_flights(
@@ -51,6 +58,7 @@ def stream_clean_flights(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    trigger_every: str | None = None,
 ) -> StreamingQuery:
     """Clean records as they arrive and append kept rows to ``target_dir``."""
     cleaned = clean_flights(read_flight_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
@@ -61,7 +69,7 @@ def stream_clean_flights(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(w, available_now)
+    return _run(w, available_now, trigger_every)
 
 
 def read_stream_output(spark: SparkSession, target_dir: str) -> DataFrame:
@@ -91,6 +99,7 @@ def stream_carrier_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    trigger_every: str | None = None,
 ) -> StreamingQuery:
     """Running count of cleaned flights per carrier."""
     counts = (
@@ -103,7 +112,7 @@ def stream_carrier_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_changes_sink(out_dir))
     )
-    return _run(w, available_now)
+    return _run(w, available_now, trigger_every)
 
 
 def read_carrier_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -137,6 +146,7 @@ def stream_airport_day_ops(
     lateness: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    trigger_every: str | None = None,
 ) -> StreamingQuery:
     """Airport-day operations measures kept up to date as records arrive.
 
@@ -162,7 +172,7 @@ def stream_airport_day_ops(
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
         _changes_sink(out_dir)
     )
-    return _run(w, available_now)
+    return _run(w, available_now, trigger_every)
 
 
 def read_airport_day_ops(spark: SparkSession, out_dir: str) -> DataFrame:

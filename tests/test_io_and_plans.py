@@ -235,3 +235,22 @@ def test_malformed_values_fail_without_ansi_too(spark, scratch_dir):
         assert sorted(got) == [(1, 2020, 905.0, None), (2, None, None, None)]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_stream_keeps_running_until_stopped(spark, raw, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing_live")
+    _land(raw, landing, 0, 200)
+    out = os.path.join(scratch_dir, "live")
+    q = streams.stream_carrier_counts(
+        spark, landing, out, out + "_ck", available_now=False, trigger_every="1 second"
+    )
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+        _land(raw, landing, 200, 400)
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    clean = clean_flights(raw.where(F.col("row_idx") < 400))
+    want = clean.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(F.count(F.lit(1)).alias("total_vuelos"))
+    _same(streams.read_carrier_counts(spark, out), want, ["aerolinea", "total_vuelos"])
