@@ -3,6 +3,9 @@
     python -m skyfact top_airlines /data/tables --show 20
     python -m skyfact fact_vuelos /data/tables --out /warehouse/fact_vuelos
     python -m skyfact --list
+    python -m skyfact full_warehouse_run /data/tables --work /warehouse/run \
+        --jdbc-url jdbc:postgresql://db/flights --jdbc-property driver=org.postgresql.Driver \
+        --jdbc-property user=etl --jdbc-property password=...
 """
 
 from __future__ import annotations
@@ -12,7 +15,9 @@ import inspect
 import sys
 
 from skyfact import jobs
+from skyfact.plans import warehouse
 from skyfact.session import build_session
+from skyfact.sources.tables import flight_records
 
 
 def job_names() -> list[str]:
@@ -31,15 +36,24 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     p.add_argument("--master", default=None, help="Spark master, e.g. local[*]; default from the environment")
     p.add_argument("--list", action="store_true", help="list the jobs and exit")
+    p.add_argument("--work", help="full_warehouse_run: folder for the cleaned table, stage and export")
+    p.add_argument("--jdbc-url", help="full_warehouse_run: database that receives the vuelos table")
+    p.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE", help="JDBC connection property")
     a = p.parse_args(argv)
-    names = job_names()
+    names = job_names() + ["full_warehouse_run"]
     if a.list:
-        print("\n".join(names))
+        print("\n".join(sorted(names)))
         return 0
     if a.job not in names or not a.data_dir:
-        p.error(f"give a job ({', '.join(names)}) and a data folder")
+        p.error(f"give a job ({', '.join(sorted(names))}) and a data folder")
     spark = build_session(a.master)
-    result = getattr(jobs, a.job)(spark, a.data_dir)
+    if a.job == "full_warehouse_run":
+        if not (a.work and a.jdbc_url):
+            p.error("full_warehouse_run needs --work and --jdbc-url")
+        props = dict(kv.split("=", 1) for kv in a.jdbc_property)
+        result = warehouse.full_warehouse_run(spark, flight_records(spark, a.data_dir), a.work, a.jdbc_url, props)
+    else:
+        result = getattr(jobs, a.job)(spark, a.data_dir)
     if a.out:
         result.write.mode("overwrite").parquet(a.out)
     else:

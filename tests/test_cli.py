@@ -9,7 +9,7 @@ from tests.conftest import data_root
 def test_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert listed == job_names()
+    assert listed == sorted(job_names() + ["full_warehouse_run"])
     assert {"top_airlines", "fact_vuelos", "clean_flights", "delay_flag_model"} <= set(listed)
 
 
@@ -17,3 +17,14 @@ def test_runs_a_job_to_parquet(spark, scratch_dir):
     out = os.path.join(scratch_dir, "hours")
     assert main(["delays_by_hour", f"{data_root()}/sf0.001", "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["hora", "retraso_promedio", "cantidad_vuelos"]
+
+
+def test_full_run_from_the_command_line(spark, scratch_dir, capsys):
+    import uuid
+
+    url = f"jdbc:derby:memory:cli{uuid.uuid4().hex[:8]};create=true"
+    args = ["full_warehouse_run", f"{data_root()}/sf0.001", "--work", os.path.join(scratch_dir, "run")]
+    args += ["--jdbc-url", url, "--jdbc-property", "driver=org.apache.derby.iapi.jdbc.AutoloadedDriver", "--show", "20"]
+    assert main(args) == 0
+    out = capsys.readouterr().out
+    assert "vuelos" in out and "route_overruns" in out
