@@ -100,6 +100,11 @@ def carrier_monthly_ontime(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_monthly_ontime(cleaned(spark, data_dir))
 
 
+def carrier_ontime_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time arrival rate per carrier and month."""
+    return reports.carrier_ontime_arrivals(cleaned(spark, data_dir))
+
+
 def carrier_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.carrier_delay_causes(cleaned(spark, data_dir))
 

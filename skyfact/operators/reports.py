@@ -192,6 +192,22 @@ def carrier_monthly_ontime(clean: DataFrame, delay_threshold: float = 15) -> Dat
     )
 
 
+def carrier_ontime_arrivals(clean: DataFrame, on_time_minutes: float = 15) -> DataFrame:
+    """Per carrier and month of the flight date: flights with an arrival
+    delay, those arriving on time (at most ``on_time_minutes`` late) and
+    their share, rounded like the other percentages."""
+    return (
+        _dated(clean)
+        .where(F.col("ArrDelayMinutes").isNotNull())
+        .groupBy("anio", "mes", F.col("Reporting_Airline").alias("aerolinea"))
+        .agg(
+            _rows().alias("vuelos"),
+            F.count_if(F.col("ArrDelayMinutes") <= on_time_minutes).alias("a_tiempo"),
+        )
+        .withColumn("porcentaje_a_tiempo", round_ratio(F.col("a_tiempo") * 100, F.col("vuelos")))
+    )
+
+
 def carrier_delay_causes(clean: DataFrame) -> DataFrame:
     """Per carrier, total delay minutes by cause and the share of late
     aircraft among the five causes."""
@@ -567,3 +583,10 @@ TAIL_DELAY_PROPAGATION_SQL = f"""{_W}, l AS (
   FROM clean WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL
   WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime NULLS FIRST, row_idx))
 SELECT *, coalesce(retraso_llegada_previo > 15 AND retraso_salida > 15, false) AS propagado FROM l"""
+
+CARRIER_ONTIME_ARRIVALS_SQL = f"""{_W}
+SELECT CAST(year(FlightDate) AS INTEGER) AS anio, CAST(month(FlightDate) AS INTEGER) AS mes,
+       Reporting_Airline AS aerolinea, count(*) AS vuelos,
+       CAST(count_if(ArrDelayMinutes <= 15) AS BIGINT) AS a_tiempo,
+       {_r("count_if(ArrDelayMinutes <= 15) * 100", "count(*)")} AS porcentaje_a_tiempo
+FROM clean WHERE FlightDate IS NOT NULL AND ArrDelayMinutes IS NOT NULL GROUP BY 1, 2, 3"""
