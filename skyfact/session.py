@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,12 +57,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the work folder, one per call."""
     return work_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used by Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
