@@ -9,11 +9,14 @@ without losing or doubling anything:
 * aggregations keep per-group state in the state store and emit the
   groups a batch changed (update mode); each batch's changes are written
   to a folder named by batch id, replacing it if the batch is replayed,
-  and the current value of a group is its row from the latest batch.
+  and the current value of a group is its row from the latest batch;
+  periodic snapshots of the current state keep reads from scanning the
+  whole history.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,21 +80,56 @@ def read_stream_output(spark: SparkSession, target_dir: str) -> DataFrame:
     return spark.read.parquet(target_dir).select(*CLEAN_FLIGHT_NAMES)
 
 
-def _changes_sink(out_dir: str):
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id:012d}")
+_SNAPSHOTS = "_snapshots"
 
-    return write_batch
+
+def _latest_snapshot(spark: SparkSession, out_dir: str, upto: int | None) -> int:
+    try:
+        snaps = spark.read.parquet(f"{out_dir}/{_SNAPSHOTS}").select("upto").distinct()
+    except AnalysisException:
+        return -1
+    if upto is not None:
+        snaps = snaps.where(F.col("upto") <= upto)
+    last = snaps.agg(F.max("upto")).first()[0]
+    return -1 if last is None else int(last)
 
 
-def latest_changes(spark: SparkSession, out_dir: str, key: list[str]) -> DataFrame:
-    """Current value of every group: its row from the latest batch that changed it."""
-    log = spark.read.parquet(out_dir)
+def latest_changes(spark: SparkSession, out_dir: str, key: list[str], upto: int | None = None) -> DataFrame:
+    """Current value of every group: its row from the latest batch that
+    changed it. Reads the newest snapshot (if any) and only the batches
+    written after it."""
+    out_dir = out_dir.rstrip("/")
+    snap = _latest_snapshot(spark, out_dir, upto)
+    log = spark.read.parquet(out_dir).where(F.col("batch_id") > snap)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     cols = [c for c in log.columns if c != "batch_id"]
+    if snap >= 0:
+        base = spark.read.parquet(f"{out_dir}/{_SNAPSHOTS}/upto={snap:012d}").select(
+            *cols, F.lit(snap).cast(log.schema["batch_id"].dataType).alias("batch_id")
+        )
+        log = base.unionByName(log.select(*cols, "batch_id"))
     best = F.max_by(F.struct(*cols), F.col("batch_id"))
     return log.groupBy(*key).agg(best.alias("_row")).select("_row.*")
 
 
+def _changes_sink(out_dir: str, key: list[str], snapshot_every: int | None):
+    """foreachBatch writer: each batch's changed groups go to a folder named
+    by batch id (replaced if the batch is replayed). Every
+    ``snapshot_every`` batches the current state is also written as a
+    snapshot, built from the previous snapshot and the batches since, so
+    readers never scan the whole history."""
+    out_dir = out_dir.rstrip("/")
+
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id:012d}")
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            current = latest_changes(changes.sparkSession, out_dir, key, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{out_dir}/{_SNAPSHOTS}/upto={batch_id:012d}")
+
+    return write_batch
+
+
 def stream_carrier_counts(
     spark: SparkSession,
     source_dir: str,
@@ -100,6 +138,7 @@ def stream_carrier_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_every: str | None = None,
+    snapshot_every: int | None = 100,
 ) -> StreamingQuery:
     """Running count of cleaned flights per carrier."""
     counts = (
@@ -110,7 +149,7 @@ def stream_carrier_counts(
     w = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changes_sink(out_dir))
+        .foreachBatch(_changes_sink(out_dir, ["aerolinea"], snapshot_every))
     )
     return _run(w, available_now, trigger_every)
 
@@ -147,6 +186,7 @@ def stream_airport_day_ops(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_every: str | None = None,
+    snapshot_every: int | None = 100,
 ) -> StreamingQuery:
     """Airport-day operations measures kept up to date as records arrive.
 
@@ -170,7 +210,7 @@ def stream_airport_day_ops(
         .select(*AIRPORT_DAY_COLUMNS)
     )
     w = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _changes_sink(out_dir)
+        _changes_sink(out_dir, ["ID_Aeropuerto", "ID_Tiempo"], snapshot_every)
     )
     return _run(w, available_now, trigger_every)
 

@@ -254,3 +254,24 @@ def test_stream_keeps_running_until_stopped(spark, raw, scratch_dir):
     clean = clean_flights(raw.where(F.col("row_idx") < 400))
     want = clean.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(F.count(F.lit(1)).alias("total_vuelos"))
     _same(streams.read_carrier_counts(spark, out), want, ["aerolinea", "total_vuelos"])
+
+
+@pytest.mark.parametrize("snapshot_every", [1, 2])
+def test_stream_snapshots_keep_the_same_state(spark, raw, scratch_dir, snapshot_every):
+    landing = os.path.join(scratch_dir, "landing_snap")
+    top = raw.agg(F.max("row_idx")).first()[0] + 1
+    for i in range(5):
+        _land(raw, landing, i * top // 5, (i + 1) * top // 5)
+    counts_out = os.path.join(scratch_dir, "snap_counts")
+    ops_out = os.path.join(scratch_dir, "snap_ops")
+    streams.stream_carrier_counts(
+        spark, landing, counts_out, counts_out + "_ck", max_files_per_trigger=1, snapshot_every=snapshot_every
+    )
+    streams.stream_airport_day_ops(
+        spark, landing, ops_out, ops_out + "_ck", max_files_per_trigger=2, snapshot_every=snapshot_every
+    )
+    assert os.path.isdir(os.path.join(counts_out, "_snapshots"))
+    clean = clean_flights(raw)
+    want = clean.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(F.count(F.lit(1)).alias("total_vuelos"))
+    _same(streams.read_carrier_counts(spark, counts_out), want, ["aerolinea", "total_vuelos"])
+    _same(streams.read_airport_day_ops(spark, ops_out), airport_day_measures(clean), streams.AIRPORT_DAY_COLUMNS)
