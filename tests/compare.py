@@ -5,16 +5,16 @@ from __future__ import annotations
 import datetime
 import decimal
 import math
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["flight_records", "airport_lookup", "carrier_lookup"]
-
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A connection with a view of every table of the folder."""
     con = duckdb.connect()
-    for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for path in Path(data_dir).glob("*.parquet"):
+        con.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
