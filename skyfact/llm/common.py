@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +35,16 @@ def in_training_share(doc_id: Column, modulus: int, held_out: int = 2) -> Column
     """Whether a document is used for learning: the CRC-32 of its id as text,
     modulo ``modulus``, is not ``held_out``. A missing id counts as ''."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % modulus != held_out
+
+
+def text_slices(texts: Sequence, size: int) -> Iterator[tuple[int, int]]:
+    """Cut a list of texts into runs (start, end) of about ``size`` characters
+    or bytes, so that a task's memory depends on ``size`` and its longest text."""
+    start = held = 0
+    for end, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size:
+            yield start, end
+            start, held = end, 0
+    if start < len(texts):
+        yield start, len(texts)
