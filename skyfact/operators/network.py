@@ -11,6 +11,8 @@ recomputes at most one step.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def airport_reachability(clean: DataFrame, max_steps: int = 1000) -> DataFrame:
+def airport_reachability(clean: DataFrame) -> DataFrame:
     """Connected parts of the undirected route network: each airport with
     the smallest airport id reachable from it (itself included).
 
@@ -45,7 +47,7 @@ def airport_reachability(clean: DataFrame, max_steps: int = 1000) -> DataFrame:
     e = route_edges(clean).select("src", "dst")
     und = _cut(e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = _cut(_nodes(und).select("id", F.col("id").alias("comp")))
-    for _ in range(max_steps):
+    while True:
         offers = und.join(labels, und["src"] == labels["id"]).select(F.col("dst").alias("id"), "comp")
         new = _cut(labels.union(offers).groupBy("id").agg(F.min("comp").alias("comp")))
         changed = new.join(labels.withColumnRenamed("comp", "old"), "id").where(F.col("comp") != F.col("old"))
@@ -67,13 +69,13 @@ def busiest_origin(clean: DataFrame) -> DataFrame:
     )
 
 
-def min_hops_from_hub(clean: DataFrame, max_steps: int = 1000) -> DataFrame:
+def min_hops_from_hub(clean: DataFrame) -> DataFrame:
     """Fewest directed flights from the busiest origin airport to every
     airport reachable from it (breadth-first search, one join per level)."""
     edges = _cut(route_edges(clean).select("src", "dst"))
     frontier = _cut(busiest_origin(clean).withColumn("saltos", F.lit(0)))
     seen = frontier
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         nxt = (
             frontier.join(edges, frontier["id"] == edges["src"])
             .select(F.col("dst").alias("id"))
@@ -92,8 +94,7 @@ def min_hops_from_hub(clean: DataFrame, max_steps: int = 1000) -> DataFrame:
 def airport_hub_scores(
     clean: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-11,
-    max_steps: int = 1000,
+    tol: float = 1e-9,
     check_every: int = 5,
 ) -> DataFrame:
     """Stationary importance (PageRank) of airports in the route network,
@@ -123,7 +124,7 @@ def airport_hub_scores(
     base = (1.0 - damping) / n
     everything = Window.partitionBy()
     rank = _cut(nodes.select("id", F.lit(1.0 / n).alias("s")))
-    for step in range(1, max_steps + 1):
+    for step in count(1):
         inflow = (
             trans.join(rank, trans["src"] == rank["id"])
             .groupBy(F.col("dst").alias("id"))
