@@ -124,16 +124,22 @@ def full_warehouse_run(
 ) -> DataFrame:
     """Clean raw flights, write and stage them, build and export the
     warehouse, load ``vuelos`` (overwrite) and run the five reports over
-    the loaded rows. One row per artifact; a rerun replaces everything."""
+    the loaded rows. Each report is written below ``reports``. One row per
+    artifact; a rerun replaces everything."""
     base = work_dir.rstrip("/")
     clean = clean_and_write(raw, f"{base}/clean_flights")
-    stage_round_trip(clean, f"{base}/clean_stage")
+    staged, cleaned = stage_round_trip(clean, f"{base}/clean_stage").count(), clean.count()
+    if staged != cleaned:
+        raise ValueError(f"the stage holds {staged} rows of {cleaned}")
     exported = export_tables(warehouse_for_export(clean), f"{base}/warehouse")
     jdbc.load_table(clean, jdbc_url, "vuelos", mode="overwrite", properties=jdbc_properties)
-    loaded = jdbc.read_table(spark, jdbc_url, "vuelos", properties=jdbc_properties)
+    jdbc.read_table(spark, jdbc_url, "vuelos", properties=jdbc_properties).write.mode("overwrite").parquet(f"{base}/vuelos")
+    loaded = spark.read.parquet(f"{base}/vuelos")
     rows = [("vuelos", "table", loaded.count())]
     rows += [(name, "table", n) for name, n, _ in exported]
-    rows += [(name, "report", df.count()) for name, df in run_reports(loaded).items()]
+    for name, report in run_reports(loaded).items():
+        report.write.mode("overwrite").parquet(f"{base}/reports/{name}")
+        rows.append((name, "report", spark.read.parquet(f"{base}/reports/{name}").count()))
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
