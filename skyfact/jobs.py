@@ -14,7 +14,7 @@ from skyfact.operators import cleaning, dimensions, estimates, facts, model, net
 from skyfact.plans import incremental, warehouse
 from skyfact.session import fresh_work_path
 from skyfact.sources.parquet import first_rows, read_written_table, write_table
-from skyfact.sources.tables import airport_lookup, carrier_lookup, flight_records
+from skyfact.sources.tables import airport_lookup, carrier_lookup, flight_records, rotation_records
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +146,10 @@ def tail_daily_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.tail_delay_propagation(cleaned(spark, data_dir))
+    """Delays carried over between an aircraft's legs, from the latest version
+    of each flight in the rotation records."""
+    clean = cleaning.clean_flights(rotation_records(spark, data_dir))
+    return reports.tail_delay_propagation(incremental.latest_by_key(clean))
 
 
 def monthly_cancellation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +199,10 @@ def airline_dimension_lookup_check(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def quarantine_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.quarantine_rejected_flights(flight_records(spark, data_dir))
+    """Write the quarantine table and return it read back."""
+    path = fresh_work_path(spark, "quarantine")
+    write_table(cleaning.quarantine_rejected_flights(flight_records(spark, data_dir)), path)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------- data checks on raw records

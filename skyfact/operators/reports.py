@@ -375,7 +375,9 @@ def tail_daily_legs(clean: DataFrame) -> DataFrame:
 def tail_delay_propagation(clean: DataFrame, threshold: float = 15, hot_rows: int = 1 << 20) -> DataFrame:
     """Each aircraft's legs within a day in scheduled order, with the previous
     leg's arrival delay and whether a late arrival carried into a late
-    departure of the next leg.
+    departure of the next leg. A leg follows the previous one only if it leaves
+    from where that one landed. ``clean`` should hold one record per flight;
+    a re-sent copy would count as a leg of its own.
 
     Legs are numbered within (aircraft, day) by scheduled departure (then
     source order). Ordinary aircraft-days take the previous leg with a
@@ -386,12 +388,14 @@ def tail_delay_propagation(clean: DataFrame, threshold: float = 15, hot_rows: in
     """
     group = ["Tail_Number", "FlightDate"]
     legs = clean.where(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()).select(
-        "row_idx", *group, "CRSDepTime", "DepDelayMinutes", "ArrDelayMinutes"
+        "row_idx", *group, "Origin", "Dest", "CRSDepTime", "DepDelayMinutes", "ArrDelayMinutes"
     )
     ordinary, big = number_within_groups(legs, "tramo", group, ["CRSDepTime", "row_idx"], hot_rows)
     w = Window.partitionBy(*group).orderBy(F.col("tramo"))
-    ordinary = ordinary.withColumn("_prev", F.lag("ArrDelayMinutes").over(w))
-    before = big.select(*group, (F.col("tramo") + 1).alias("tramo"), F.col("ArrDelayMinutes").alias("_prev"))
+    ordinary = ordinary.withColumns(
+        {"_prev": F.lag("ArrDelayMinutes").over(w), "_landed": F.lag("Dest").over(w)}
+    )
+    before = big.select(*group, (F.col("tramo") + 1).alias("tramo"), F.col("ArrDelayMinutes").alias("_prev"), F.col("Dest").alias("_landed"))
     big = big.join(before, group + ["tramo"], "left")
     out = ordinary.unionByName(big).select(
         F.col("Tail_Number").alias("matricula"),
@@ -399,7 +403,7 @@ def tail_delay_propagation(clean: DataFrame, threshold: float = 15, hot_rows: in
         F.col("tramo").cast("int").alias("tramo"),
         "row_idx",
         "CRSDepTime",
-        F.col("_prev").alias("retraso_llegada_previo"),
+        F.when(F.col("_landed") == F.col("Origin"), F.col("_prev")).alias("retraso_llegada_previo"),
         F.col("DepDelayMinutes").alias("retraso_salida"),
         F.col("ArrDelayMinutes").alias("retraso_llegada"),
     )
@@ -575,12 +579,15 @@ SELECT Year AS anio, Month AS mes, count(*) AS registros,
        CAST(count_if(Diverted = 1) AS BIGINT) AS desviados
 FROM flight_records GROUP BY 1, 2"""
 
-TAIL_DELAY_PROPAGATION_SQL = f"""{_W}, l AS (
+TAIL_DELAY_PROPAGATION_SQL = f"""{_W.replace("flight_records", "rotation_records")}, latest AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (
+    PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, CRSDepTime
+    ORDER BY src_file DESC, row_idx DESC) = 1), l AS (
   SELECT Tail_Number AS matricula, FlightDate AS fecha,
          CAST(row_number() OVER w AS INTEGER) AS tramo, row_idx, CRSDepTime,
-         lag(ArrDelayMinutes) OVER w AS retraso_llegada_previo,
+         CASE WHEN lag(Dest) OVER w = Origin THEN lag(ArrDelayMinutes) OVER w END AS retraso_llegada_previo,
          DepDelayMinutes AS retraso_salida, ArrDelayMinutes AS retraso_llegada
-  FROM clean WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL
+  FROM latest WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL
   WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime NULLS FIRST, row_idx))
 SELECT *, coalesce(retraso_llegada_previo > 15 AND retraso_salida > 15, false) AS propagado FROM l"""
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLIGHT_RECORDS = "flight_records"
 AIRPORT_LOOKUP = "airport_lookup"
 CARRIER_LOOKUP = "carrier_lookup"
+ROTATION_RECORDS = "rotation_records"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,8 @@ def airport_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carrier_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CARRIER_LOOKUP)
+
+
+def rotation_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records of aircraft whose legs of a day follow each other."""
+    return read_table(spark, data_dir, ROTATION_RECORDS)
