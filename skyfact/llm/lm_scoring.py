@@ -28,12 +28,13 @@ ORDER = 4
 CONTEXTS = 4096
 # A byte that UTF-8 never uses ends each text and fills the context before it.
 END = 0xFF
-# Words whose counts every task holds: the most frequent ones, if not longer.
-COMMON_WORDS = 200_000
+# Every task holds the counts of words that make up at least one in
+# ``COMMON_WORDS`` words, of which there are no more than that, if not longer.
+COMMON_WORDS = 1_000_000
 LONGEST_COMMON = 64
 # Columns in which a stretch of text is scored side by side.
 STRIDE = 512
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +72,7 @@ class ByteModel:
         columns = np.arange(ORDER, len(stream), STRIDE)
         padded = np.concatenate([stream, np.full(STRIDE, END, np.uint8)])
         found = np.empty((STRIDE, len(columns)))
-        state = np.zeros(len(columns), np.int64)
+        state = np.zeros(len(columns), np.int32)
         for step in range(-ORDER, STRIDE):
             cell = state << 8 | padded[columns + step]
             if step >= 0:
@@ -114,22 +115,22 @@ def build_model(order: np.ndarray, code: np.ndarray, count: np.ndarray) -> ByteM
             at = np.minimum(np.searchsorted(longer, follow), max(0, len(longer) - 1))
             hit = longer[at] == follow if len(longer) else np.zeros(follow.shape, bool)
             moves[later] = np.where(hit, start + at, moves[later])
-    return ByteModel(np.concatenate(scores).ravel(), np.concatenate(moves).ravel())
+    return ByteModel(np.concatenate(scores).ravel().astype(np.float32), np.concatenate(moves).ravel().astype(np.int32))
 
 
 def fit_byte_model(texts: DataFrame) -> ByteModel:
     """Count all byte contexts of the binary column ``text`` and build the
-    model of the frequent ones."""
+    model of the frequent ones. A-Z are lower-cased."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             own = batch.column(0).to_pylist()
             for start, end in text_slices(own, SLICE_BYTES):
-                more, n = count_grams(own[start:end])
+                more, n = count_grams([t.lower() for t in own[start:end]])
                 codes, at = np.unique(np.concatenate([codes, more]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]), len(codes)).astype(np.int64)
-                if len(codes) > 2_000_000:
+                if len(codes) > 1_000_000:
                     yield pa.RecordBatch.from_arrays([codes, counts], ["code", "n"])
                     codes, counts = codes[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([codes, counts], ["code", "n"])
@@ -151,14 +152,15 @@ def fit_byte_model(texts: DataFrame) -> ByteModel:
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word (``word``, ``c``) occurs in the binary column ``text``."""
+    """How often each word (``word``, ``c``) occurs in the binary column ``text``,
+    with A-Z lower-cased."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                words.update(text.split())
-                if len(words) > 1_000_000:
+                words.update(text.lower().split())
+                if len(words) > 250_000:
                     yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(words.values(), pa.int64())], ["word", "c"])
                     words.clear()
         yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(words.values(), pa.int64())], ["word", "c"])
@@ -181,42 +183,38 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     holds; all other words are joined with the full counts.
     """
 
-    def lowered(rows: DataFrame, *keep) -> DataFrame:
+    def as_bytes(rows: DataFrame, *keep) -> DataFrame:
         return rows.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"), *keep)
 
-    def lower(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([t.lower() for t in batch.column(0).to_pylist()], pa.binary())], ["text"])
-
-    sources = lowered(training).mapInArrow(lower, "text binary")
+    sources = as_bytes(training)
     counts = staged(word_counts(sources), "word-counts")
     ends = training.count()
     words, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
     total, kinds = words + ends, distinct + bool(ends)
-    common = counts.where(F.octet_length("word") <= LONGEST_COMMON).orderBy(F.desc("c"), "word").limit(COMMON_WORDS)
+    common = counts.where((F.col("c") * COMMON_WORDS >= words) & (F.octet_length("word") <= LONGEST_COMMON))
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(({bytes(w): c for w, c in common.collect()}, fit_byte_model(sources)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, model = shared.value
         for batch in batches:
-            texts = [t.lower() for t in batch.column(0).to_pylist()]
-            for start, end in text_slices(texts, SLICE_BYTES):
-                rows = []
-                for text in texts[start:end]:
+            whole = batch.column(0).to_pylist()
+            for start, end in text_slices(whole, SLICE_BYTES):
+                texts, rows = [t.lower() for t in whole[start:end]], []
+                for text in texts:
                     own = Counter(text.split())
                     seen = np.array([(n, frequent[w]) for w, n in own.items() if w in frequent], float).reshape(-1, 2)
                     rare = {w: n for w, n in own.items() if w not in frequent}
                     rows.append((own.total() + 1, int(seen[:, 0].sum()), float(seen[:, 0] @ np.log10(seen[:, 1] + 1)), list(rare), list(rare.values())))
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(start, end - start) for c in batch.columns[1:]), *map(pa.array, zip(*rows), kinds), model.score(texts[start:end])],
+                    [*(c.slice(start, end - start) for c in batch.columns[1:]), *map(pa.array, zip(*rows), kinds), model.score(texts)],
                     ["doc_id", "row", "n_tokens", "known", "logs", "rare", "times", "score"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = staged(
-        lowered(docs, F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row")).mapInArrow(
+        as_bytes(docs, F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row")).mapInArrow(
             score, f"doc_id {kind}, row long, n_tokens long, known long, logs double, rare array<binary>, times array<long>, score double"
         ),
         "scored-texts",
