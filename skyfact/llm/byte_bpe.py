@@ -36,7 +36,7 @@ PART_START = re.compile(f" (?=[^{WHITE}])")
 INNER_SPACE = re.compile(f" (?:[{WHITE}]|$)")
 
 # Parts that a task remembers before it starts afresh; bounds its memory.
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 400_000
 # Pieces above this many bytes may merge several equal pairs in one round, and
 # so many of those rounds are kept in memory at once.
 LONG_PIECE = 64
@@ -126,7 +126,7 @@ class BytePairCodec:
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "chars": [t.decode("latin-1") for t in ranks]})
         halves = ((ranks.get(t[:n]), ranks.get(t[n:]), rank) for t, rank in ranks.items() for n in range(1, len(t)))
         pairs = np.array([h for h in halves if None not in h], np.int32).reshape(-1, 3)
@@ -219,7 +219,7 @@ class BytePairCodec:
 
 
 def encode_documents(
-    docs: DataFrame, ranks_path: str | None = None, text_col: str = "text", batch_chars: int = 4_000_000
+    docs: DataFrame, ranks_path: str | None = None, text_col: str = "text", batch_chars: int = 1_500_000
 ) -> DataFrame:
     """``docs`` with the token ids of every text and what they decode to.
 

@@ -33,7 +33,7 @@ WORD_START = "▁"
 # Probability of a character that no piece covers.
 STRAY = 1e-8
 # Word scores that a task remembers before it starts afresh.
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 400_000
 WORDS_AT_ONCE = 10_000
 # Labelled documents per language that a model is fitted on, about.
 FITTED_PER_LANGUAGE = 1500
