@@ -1,12 +1,9 @@
 """Gapless surrogate keys: 1..N in a given order, on a cluster.
 
 An unpartitioned ``row_number()`` would move every row into one task, and
-``monotonically_increasing_id()`` leaves gaps. Instead rows are split into
-ordered buckets (ranges of the leading order column), numbered inside each
-bucket with ``row_number()``, and shifted by the number of rows in all
-earlier buckets. The bucket table has a proven size bound (``max_buckets``
-rows), so it is broadcast; every bucket is bounded by the width of its
-range, so no task holds more than one range.
+``monotonically_increasing_id()`` leaves gaps. Instead a distributed sort cuts
+the rows into ordered slices of about equal size, whatever their key values,
+and each row is shifted by the number of rows in all earlier slices.
 """
 
 from __future__ import annotations
@@ -18,60 +15,40 @@ from pyspark.sql import functions as F
 
 from skyfact.session import checkpoint_dir
 
-ROWS_PER_BUCKET = 1 << 20
-MAX_BUCKETS = 1 << 18
+# Most rows of one group that are numbered in one task.
+ROWS_PER_TASK = 1 << 20
 
-_B = "__bucket"
-_RN = "__rn"
-_OFF = "__offset"
+# ``monotonically_increasing_id`` holds the partition above this bit and the
+# row's place in it below.
+_PLACE_BITS = 33
 
 
-def number_rows(
-    df: DataFrame,
-    name: str,
-    order_cols: list[str],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    materialize: bool = False,
-) -> DataFrame:
-    """Add ``name`` = 1..N without gaps in ascending ``order_cols``.
+def number_rows(df: DataFrame, name: str, order_cols: list[str]) -> DataFrame:
+    """Add ``name`` = 1..N without gaps in ascending ``order_cols`` (NULLs
+    first), which must identify rows uniquely.
 
-    The order columns must identify rows uniquely and the first must be an
-    integral column (a long row index, an integer id). One small aggregate
-    (min, max, count of the leading column) sizes the buckets; the result
-    does not depend on the input partitioning.
-
-    With ``materialize`` the input is first written to the checkpoint
-    folder, so an input that is costly to compute (an aggregation) is
-    computed once rather than once for sizing and once for numbering.
+    The sorted rows are written to the checkpoint folder, so their places stay
+    the same when a task runs again. The table of slice sizes has one row per
+    partition of the sort, which bounds its one-task window and broadcast.
     """
-    lead = order_cols[0]
-    spark = df.sparkSession
-    if materialize:
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
-    lo, hi, n = df.agg(F.min(lead), F.max(lead), F.count(F.lit(1))).first()
-    if not n:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
-    parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    buckets = max(1, min(max_buckets, max(parallel, math.ceil(n / rows_per_bucket))))
-    width = (hi - lo) // buckets + 1
-    # NULL leading values sort first, so they take bucket -1.
-    bucket = F.coalesce(F.floor((F.col(lead) - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(-1).cast("long"))
-    bucketed = df.withColumn(_B, bucket)
-    within = Window.partitionBy(_B).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = bucketed.withColumn(_RN, F.row_number().over(within))
-    # Rows per bucket (a partial aggregate over the bucket column alone, no
-    # sort), then the running total of earlier buckets: at most
-    # ``max_buckets`` rows, so the one-task window and the broadcast are bounded.
-    sizes = bucketed.groupBy(_B).agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_B, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias(_OFF))
+    checkpoint_dir(df.sparkSession)
+    placed = (
+        df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+        .withColumn("__at", F.monotonically_increasing_id())
+        .checkpoint()
+        .withColumn("__slice", F.shiftright("__at", _PLACE_BITS))
+    )
+    earlier = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy("__slice")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .select("__slice", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    )
+    place = F.col("__at").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
     return (
-        numbered.join(F.broadcast(offsets), _B)
-        .withColumn(name, (F.col(_OFF) + F.col(_RN)).cast("long"))
-        .drop(_B, _RN, _OFF)
+        placed.join(F.broadcast(offsets), "__slice")
+        .withColumn(name, F.col("__before") + place + 1)
+        .drop("__slice", "__at", "__before")
     )
 
 
@@ -88,7 +65,7 @@ def number_members(
     and ``first_seen``.
     """
     members = df.groupBy(*member_cols).agg(F.min(order_col).alias("first_seen"))
-    return number_rows(members, name, ["first_seen"], materialize=True)
+    return number_rows(members, name, ["first_seen"])
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -104,7 +81,7 @@ def number_within_groups(
     name: str,
     group_cols: list[str],
     order_cols: list[str],
-    hot_rows: int = ROWS_PER_BUCKET,
+    hot_rows: int = ROWS_PER_TASK,
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``name`` = 1..n within each group in ascending ``order_cols``
     (which must be unique within a group). NULL group values form groups.

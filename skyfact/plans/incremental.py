@@ -165,7 +165,8 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataF
             ).select(*CLEAN_FLIGHT_NAMES)
     folder = f"version={version:08d}-{uuid.uuid4().hex[:8]}"
     merged = merge_latest(current, updates).withColumn(_MONTH, _month_of())
-    merged.write.partitionBy(_MONTH).parquet(f"{table_dir}/{folder}")
+    # Rows of a month go to one task, large months to several.
+    merged.hint("rebalance", F.col(_MONTH)).write.partitionBy(_MONTH).parquet(f"{table_dir}/{folder}")
     schema = T.StructType(
         [
             T.StructField(_MONTH, T.StringType()),

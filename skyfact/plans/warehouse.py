@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfact.operators import cleaning, dimensions, facts, reports
+from skyfact.operators.keys import number_rows
 from skyfact.sources import csv as csv_io
 from skyfact.sources import jdbc
 from skyfact.sources.parquet import read_written_table, write_table
@@ -43,8 +44,9 @@ REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
 def clean_and_write(raw: DataFrame, path: str) -> DataFrame:
     """Clean raw records, write the cleaned table at ``path`` (replacing
     earlier output) and return it read back with its declared types."""
-    write_table(cleaning.clean_flights(raw), path)
-    return read_written_table(raw.sparkSession, path)
+    clean = cleaning.clean_flights(raw)
+    write_table(clean, path)
+    return read_written_table(raw.sparkSession, path, clean.schema)
 
 
 def stage_round_trip(clean: DataFrame, path: str) -> DataFrame:
@@ -61,8 +63,8 @@ def build_warehouse(clean: DataFrame) -> dict[str, DataFrame]:
 def export_tables(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> list[tuple[str, int, bool]]:
     """Write each table marked non-empty as a header CSV folder
     ``<out_dir>/<name>`` (replacing earlier output) and return (name, rows,
-    written) per table. Rows are counted from the written files (a line
-    count, no parsing), which also checks that they read back. A Spark
+    written) per table. Rows are counted from the written files, which also
+    checks that they read back. A Spark
     ``Observation`` on the write would save that read, but it leaves the
     session unable to serialize some later closures (Spark ML fits)."""
     done = []
@@ -101,6 +103,13 @@ def export_warehouse(clean: DataFrame, out_dir: str) -> DataFrame:
     return clean.sparkSession.createDataFrame(summary, EXPORT_SCHEMA)
 
 
+def numbered_flights(loaded: DataFrame) -> DataFrame:
+    """The loaded flights with all their columns, each under its ``ID_Vuelo``
+    in the flight fact in place of its source row number."""
+    numbered = number_rows(loaded, "ID_Vuelo", ["row_idx"])
+    return numbered.select("ID_Vuelo", *[F.col(f"`{c}`") for c in loaded.columns if c != "row_idx"])
+
+
 def run_reports(loaded: DataFrame) -> dict[str, DataFrame]:
     """The five fixed reports over the loaded cleaned flights."""
     return {name: report(loaded) for name, report in REPORTS}

@@ -275,3 +275,25 @@ def test_stream_snapshots_keep_the_same_state(spark, raw, scratch_dir, snapshot_
     want = clean.groupBy(F.col("Reporting_Airline").alias("aerolinea")).agg(F.count(F.lit(1)).alias("total_vuelos"))
     _same(streams.read_carrier_counts(spark, counts_out), want, ["aerolinea", "total_vuelos"])
     _same(streams.read_airport_day_ops(spark, ops_out), airport_day_measures(clean), streams.AIRPORT_DAY_COLUMNS)
+
+
+def test_stage_tells_empty_text_from_missing(spark, scratch_dir):
+    rows = spark.createDataFrame([(1, ""), (2, None), (3, 'a "b", ñ')], "row_idx long, Tail_Number string")
+    csv_io.write_clean_stage(rows, scratch_dir)
+    assert sorted(map(tuple, csv_io.read_clean_stage(spark, scratch_dir).collect())) == [(1, ""), (2, None), (3, 'a "b", ñ')]
+
+
+def test_files_without_row_numbers_keep_file_order_and_every_column(spark, scratch_dir):
+    """Made-up deliveries: two files in Latin-1, no row number, one column
+    that no rule knows."""
+    source = os.path.join(scratch_dir, "source")
+    os.mkdir(source)
+    header = "Lote,FlightDate,DepTime,ArrTime,Origin,Dest,Reporting_Airline"
+    for name, lotes in (("b.csv", ["ñ3", "04"]), ("a.csv", ["01", "02"])):
+        lines = [header, *(f"{lote},2021-01-01,800,900,A,B,XX" for lote in lotes)]
+        with open(os.path.join(source, name), "w", encoding="latin-1") as f:
+            f.write("\n".join(lines) + "\n")
+    written = warehouse.clean_and_write(csv_io.read_flight_csv(spark, source), os.path.join(scratch_dir, "clean"))
+    assert [tuple(r) for r in written.orderBy("row_idx").select("row_idx", "Lote", "DuracionVuelo").collect()] == [
+        (1, "01", 100.0), (2, "02", 100.0), (3, "ñ3", 100.0), (4, "04", 100.0),
+    ]
