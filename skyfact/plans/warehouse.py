@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfact.operators import cleaning, dimensions, facts, reports
-from skyfact.operators.keys import number_rows
 from skyfact.sources import csv as csv_io
 from skyfact.sources import jdbc
 from skyfact.sources.parquet import read_written_table, write_table
@@ -103,13 +102,6 @@ def export_warehouse(clean: DataFrame, out_dir: str) -> DataFrame:
     return clean.sparkSession.createDataFrame(summary, EXPORT_SCHEMA)
 
 
-def numbered_flights(loaded: DataFrame) -> DataFrame:
-    """The loaded flights with all their columns, each under its ``ID_Vuelo``
-    in the flight fact in place of its source row number."""
-    numbered = number_rows(loaded, "ID_Vuelo", ["row_idx"])
-    return numbered.select("ID_Vuelo", *[F.col(f"`{c}`") for c in loaded.columns if c != "row_idx"])
-
-
 def run_reports(loaded: DataFrame) -> dict[str, DataFrame]:
     """The five fixed reports over the loaded cleaned flights."""
     return {name: report(loaded) for name, report in REPORTS}
