@@ -1,20 +1,20 @@
 """Language-model scores by prediction by partial matching (PPM).
 
-The model is a trie of byte contexts of up to four bytes. A byte is predicted
-from the longest context known; if it never followed there, the model escapes
-to the next shorter context, in which bytes already ruled out are excluded.
-Escapes get as much weight as a context has seen different bytes.
-
-A context is kept if at least one in ``CONTEXTS`` training bytes follows it.
-So no more than ``CONTEXTS`` contexts of each length exist, however large the
-corpus, and every task can hold the whole model.
+The model counts what follows every byte context of up to four bytes. A byte is
+predicted from the longest context known; if it never followed there, the model
+escapes to the next shorter context, in which bytes already ruled out are
+excluded. Escapes get as much weight as a context has seen different bytes.
+
+A byte with the four before it is called a gram here. Every task holds the
+scores of the most frequent grams, in a table of fixed size. The other grams of
+the texts are scored from the full counts, which stay in Spark, and joined.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,109 +25,128 @@ from skyfact.llm.common import in_training_share, staged, text_slices
 from skyfact.sources.tables import read_table
 
 ORDER = 4
-CONTEXTS = 4096
+# Contexts up to this length have at most 2**24 next bytes in all, so every task
+# can hold their counts.
+SHORT = 2
 # A byte that UTF-8 never uses ends each text and fills the context before it.
 END = 0xFF
+# Grams whose scores every task holds, and the hash tables for them: each takes
+# the grams that found their place in the one before it occupied.
+FREQUENT_GRAMS = 1_000_000
+TABLES = [(21, 0x9E3779B97F4A7C15), (19, 0xC2B2AE3D27D4EB4F), (17, 0x165667B19E3779F9), (17, 0x85EBCA77C2B2AE63)]
 # Every task holds the counts of words that make up at least one in
 # ``COMMON_WORDS`` words, of which there are no more than that, if not longer.
 COMMON_WORDS = 1_000_000
 LONGEST_COMMON = 64
-# Columns in which a stretch of text is scored side by side.
-STRIDE = 512
 SLICE_BYTES = 1_000_000
 
 
-def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts with ``ORDER`` end bytes before and after each, and the place
-    of every text's first byte, with the place after the last text."""
-    gap = bytes([END]) * ORDER
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + ORDER
-    return np.frombuffer(gap + b"".join(t + gap for t in texts), np.uint8), np.cumsum([ORDER, *sizes])
-
-
-def count_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def text_grams(texts: list[bytes]) -> np.ndarray:
     """Each byte and end of ``texts`` with the ``ORDER`` bytes before it, as one
-    number, and how often it occurs."""
-    stream, starts = _joined(texts)
+    number; text by text, one more than it has bytes."""
+    gap = bytes([END]) * ORDER
+    stream = np.frombuffer(gap + b"".join(t + gap for t in texts), np.uint8)
     codes = np.zeros(len(stream) - ORDER, np.int64)
     for back in range(ORDER, -1, -1):
         codes = codes << 8 | stream[ORDER - back : len(stream) - back]
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + ORDER)
     counted = np.ones(len(codes), bool)
     for extra in range(1, ORDER):
-        counted[starts[1:] - ORDER - extra] = False
-    return np.unique(codes[counted], return_counts=True)
-
-
-@dataclass
-class ByteModel:
-    """For every kept context and next byte: the base-10 logarithm of the
-    byte's probability, and the longest kept context after it."""
-
-    scores: np.ndarray
-    moves: np.ndarray
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Base-10 log probability of each text, its end included."""
-        stream, starts = _joined(texts)
-        columns = np.arange(ORDER, len(stream), STRIDE)
-        padded = np.concatenate([stream, np.full(STRIDE, END, np.uint8)])
-        found = np.empty((STRIDE, len(columns)))
-        state = np.zeros(len(columns), np.int32)
-        for step in range(-ORDER, STRIDE):
-            cell = state << 8 | padded[columns + step]
-            if step >= 0:
-                found[step] = self.scores[cell]
-            state = self.moves[cell]
-        total = np.concatenate([[0], np.cumsum(found.T.ravel())])
-        return total[starts[1:] - ORDER - ORDER + 1] - total[starts[:-1] - ORDER]
-
-
-def build_model(order: np.ndarray, code: np.ndarray, count: np.ndarray) -> ByteModel:
-    """The model of the kept contexts: one entry per context length, context
-    and next byte (``code``, the byte last), and how often they occurred."""
-    scores, moves, bases = [], [], []
-    first, kept, counts, escaped = 0, np.zeros(1, np.int64), None, None
-    for length in range(ORDER + 1):
-        own = order == length
-        contexts = np.unique(code[own] >> 8) if length else np.zeros(1, np.int64)
-        table = np.zeros((len(contexts), 256))
-        table[np.searchsorted(contexts, code[own] >> 8), code[own] & 255] = count[own]
-        if length:
-            shorter = np.searchsorted(kept, contexts & (1 << 8 * (length - 1)) - 1)
-            left = np.where(table > 0, 0, counts[shorter])
-            total, kinds = left.sum(axis=1, keepdims=True), (left > 0).sum(axis=1, keepdims=True)
-            weight = np.maximum(total + kinds, 1)
-            lower = np.where(kinds > 0, kinds / weight, 1) * escaped[shorter]
-            beyond = np.where(counts[shorter] > 0, left / weight, lower)
+        counted[ends - extra] = False
+    return codes[counted]
+
+
+def _values_at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or 0; ``keys`` ascend."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+class Contexts:
+    """What follows the contexts of one length. ``codes`` are contexts with the
+    next byte last; longer contexts before them are ignored."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, length: int, shorter: Contexts | None):
+        self.mask, self.shorter = (1 << 8 * (length + 1)) - 1, shorter
+        self.codes, at = np.unique(codes & self.mask, return_inverse=True)
+        self.counts = np.bincount(at, counts, len(self.codes))
+        self.contexts, at = np.unique(self.codes >> 8, return_inverse=True)
+        self.total = np.bincount(at, self.counts, len(self.contexts))
+        self.kinds = np.bincount(at, minlength=len(self.contexts))
+        if shorter:
+            # What the next shorter context has besides the bytes seen here.
+            suffixes = self.contexts & shorter.mask >> 8
+            seen = np.bincount(at, shorter.count(self.codes), len(self.contexts))
+            self.other_total = _values_at(shorter.contexts, shorter.total, suffixes) - seen
+            self.other_kinds = _values_at(shorter.contexts, shorter.kinds, suffixes) - self.kinds
+
+    def count(self, codes: np.ndarray) -> np.ndarray:
+        return _values_at(self.codes, self.counts, codes & self.mask)
+
+    def chances(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each last byte after the bytes before it, and after an
+        escape from the context of this length."""
+        own = (codes & self.mask) >> 8
+        total, kinds = (_values_at(self.contexts, v, own) for v in (self.total, self.kinds))
+        if self.shorter:
+            unknown, escaped = self.shorter.chances(codes)
+            other, other_kinds = (_values_at(self.contexts, v, own) for v in (self.other_total, self.other_kinds))
+            weight, count = np.maximum(other + other_kinds, 1), self.shorter.count(codes)
+            escaped = np.where(count > 0, count / weight, np.where(other_kinds > 0, other_kinds / weight, 1) * escaped)
         else:
-            beyond = np.full((1, 256), 1 / max(1, 256 - np.count_nonzero(table)))
-        total, kinds = table.sum(axis=1, keepdims=True), (table > 0).sum(axis=1, keepdims=True)
-        weight = np.maximum(total + kinds, 1)
-        scores.append(np.log10(np.where(table > 0, table / weight, np.where(kinds > 0, kinds / weight, 1) * beyond)))
-        bases.append((first, contexts))
-        moves.append(moves[-1][shorter] if length else np.zeros((1, 256), np.int64))
-        first, kept, counts, escaped = first + len(contexts), contexts, table, beyond
-    for length in range(ORDER):
-        start, longer = bases[length + 1]
-        for later in range(length, ORDER + 1):
-            contexts = bases[later][1]
-            follow = (contexts[:, None] << 8 | np.arange(256)) & (1 << 8 * (length + 1)) - 1
-            at = np.minimum(np.searchsorted(longer, follow), max(0, len(longer) - 1))
-            hit = longer[at] == follow if len(longer) else np.zeros(follow.shape, bool)
-            moves[later] = np.where(hit, start + at, moves[later])
-    return ByteModel(np.concatenate(scores).ravel().astype(np.float32), np.concatenate(moves).ravel().astype(np.int32))
-
-
-def fit_byte_model(texts: DataFrame) -> ByteModel:
-    """Count all byte contexts of the binary column ``text`` and build the
-    model of the frequent ones. A-Z are lower-cased."""
+            unknown = escaped = 1 / np.maximum(1, 256 - kinds)
+        weight, count = np.maximum(total + kinds, 1), self.count(codes)
+        return np.where(total > 0, np.where(count > 0, count, kinds * escaped) / weight, unknown), escaped
+
+
+def build_contexts(codes: np.ndarray, counts: np.ndarray, longest: int, shorter: Contexts | None = None, shortest: int = 0) -> Contexts:
+    """Contexts of ``shortest`` to ``longest`` bytes, on top of ``shorter``."""
+    for length in range(shortest, longest + 1):
+        shorter = Contexts(codes, counts, length, shorter)
+    return shorter
+
+
+class GramScores:
+    """Scores of frequent grams by hash."""
+
+    def __init__(self, codes: np.ndarray, scores: np.ndarray):
+        self.tables = []
+        for bits, factor in TABLES:
+            slots = self._slots(codes, bits, factor)
+            keys, values = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
+            keys[slots] = codes
+            placed = keys[slots] == codes
+            values[slots[placed]] = scores[placed]
+            codes, scores = codes[~placed], scores[~placed]
+            self.tables.append((keys, values))
+
+    @staticmethod
+    def _slots(codes: np.ndarray, bits: int, factor: int) -> np.ndarray:
+        return (codes.astype(np.uint64) * np.uint64(factor) >> np.uint64(64 - bits)).astype(np.int64)
+
+    def find(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The score of each gram, or 0, and the places of those not held."""
+        found, left = np.zeros(len(codes)), np.arange(len(codes))
+        for (bits, factor), (keys, values) in zip(TABLES, self.tables):
+            slots = self._slots(codes[left], bits, factor)
+            hit = keys[slots] == codes[left]
+            found[left[hit]] = values[slots[hit]]
+            left = left[~hit]
+        return found, left
+
+
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """How often each gram (``code``, ``n``) occurs in the binary column
+    ``text``, with A-Z lower-cased."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in batches:
             own = batch.column(0).to_pylist()
             for start, end in text_slices(own, SLICE_BYTES):
-                more, n = count_grams([t.lower() for t in own[start:end]])
+                more, n = np.unique(text_grams([t.lower() for t in own[start:end]]), return_counts=True)
                 codes, at = np.unique(np.concatenate([codes, more]), return_inverse=True)
                 counts = np.bincount(at, np.concatenate([counts, n]), len(codes)).astype(np.int64)
                 if len(codes) > 1_000_000:
@@ -135,20 +154,54 @@ def fit_byte_model(texts: DataFrame) -> ByteModel:
                     codes, counts = codes[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([codes, counts], ["code", "n"])
 
-    grams = staged(
-        texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "byte-grams"
-    )
-    lengths = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.lit((1 << 8 * (k + 1)) - 1).alias("mask")) for k in range(ORDER + 1)]))
-    entries = staged(
-        grams.select("code", "n", lengths.alias("o"))
-        .groupBy(F.col("o.k").alias("k"), F.col("code").bitwiseAND(F.col("o.mask")).alias("code"))
-        .agg(F.sum("n").alias("n")),
-        "byte-contexts",
-    ).withColumn("context", F.shiftright("code", 8))
-    least = (grams.agg(F.sum("n")).first()[0] or 0) / CONTEXTS
-    frequent = entries.groupBy("k", "context").agg(F.sum("n").alias("total")).where((F.col("k") == 0) | (F.col("total") >= least))
-    model = entries.join(frequent, ["k", "context"]).select("k", "code", "n").toPandas()
-    return build_model(*(model[c].to_numpy(np.int64) for c in ("k", "code", "n")))
+    return texts.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def short_contexts(grams: DataFrame) -> Contexts:
+    """The contexts of up to ``SHORT`` bytes in counted grams."""
+    last = F.col("code").bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+    counted = grams.groupBy(last.alias("code")).agg(F.sum("n").alias("n")).toPandas()
+    return build_contexts(counted["code"].to_numpy(np.int64), counted["n"].to_numpy(np.int64), SHORT)
+
+
+def frequent_grams(grams: DataFrame) -> DataFrame:
+    """The most frequent grams, no more than ``FREQUENT_GRAMS``."""
+    size = F.floor(F.log2("n") * 8)
+    least, held = None, 0
+    for step in sorted(grams.groupBy(size.alias("size")).count().collect(), reverse=True):
+        held += step["count"]
+        if held > FREQUENT_GRAMS:
+            break
+        least = step["size"]
+    return grams.where(size >= least if least is not None else F.lit(False))
+
+
+def score_grams(wanted: DataFrame, grams: DataFrame, short) -> DataFrame:
+    """``code`` and ``score``, the base-10 log probability of the last byte, for
+    distinct wanted grams. ``short`` is the broadcast of the short contexts.
+
+    Grams that share their longer contexts meet in one task: those with the same
+    three bytes before the last, at most 2**16 counted ones.
+    """
+    middle = F.shiftright("code", 8).bitwiseAND(F.lit((1 << 8 * (SHORT + 1)) - 1))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in chain(batches, [None]):
+            end = len(codes)
+            if batch is not None:
+                codes, counts = (np.concatenate([a, b.to_numpy()]) for a, b in zip((codes, counts), batch.columns))
+                shared = codes >> 8 & (1 << 8 * (SHORT + 1)) - 1
+                end = int(np.argmax(shared == shared[-1])) if len(codes) else 0
+            own, n = codes[:end], counts[:end]
+            codes, counts = codes[end:], counts[end:]
+            asked = own[n == 0]
+            if len(asked):
+                known = build_contexts(own[n > 0], n[n > 0], ORDER, short.value, SHORT + 1)
+                yield pa.RecordBatch.from_arrays([asked, np.log10(known.chances(asked)[0])], ["code", "score"])
+
+    both = grams.select("code", "n").union(wanted.select("code", F.lit(0).cast("long")))
+    return both.repartition(middle).sortWithinPartitions(middle).mapInArrow(score, "code long, score double")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -179,8 +232,8 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     space. A missing text counts as empty. Without training texts every byte
     is equally likely. Other columns are ignored.
 
-    Frequent words are looked up in a table of fixed size that every task
-    holds; all other words are joined with the full counts.
+    Frequent words and grams are looked up in tables of fixed size that every
+    task holds; all others are joined with the full counts.
     """
 
     def as_bytes(rows: DataFrame, *keep) -> DataFrame:
@@ -193,10 +246,14 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
     total, kinds = words + ends, distinct + bool(ends)
     common = counts.where((F.col("c") * COMMON_WORDS >= words) & (F.octet_length("word") <= LONGEST_COMMON))
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(({bytes(w): c for w, c in common.collect()}, fit_byte_model(sources)))
+    grams = staged(gram_counts(sources), "byte-grams")
+    short = spark.sparkContext.broadcast(short_contexts(grams))
+    held = score_grams(frequent_grams(grams), grams, short).toPandas()
+    held = GramScores(held["code"].to_numpy(np.int64), held["score"].to_numpy(float))
+    shared = spark.sparkContext.broadcast(({bytes(w): c for w, c in common.collect()}, held))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, model = shared.value
+        frequent, scores = shared.value
         for batch in batches:
             whole = batch.column(0).to_pylist()
             for start, end in text_slices(whole, SLICE_BYTES):
@@ -207,33 +264,48 @@ def score_documents(docs: DataFrame, training: DataFrame, id_col: str = "doc_id"
                     rare = {w: n for w, n in own.items() if w not in frequent}
                     rows.append((own.total() + 1, int(seen[:, 0].sum()), float(seen[:, 0] @ np.log10(seen[:, 1] + 1)), list(rare), list(rare.values())))
                 kinds = [pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+                codes, sizes = text_grams(texts), np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+                found, left = scores.find(codes)
+                # Text number and gram in one number, so that each pair is sent once.
+                bits = 8 * (ORDER + 1)
+                pairs, repeats = np.unique(np.repeat(np.arange(len(texts)), sizes)[left] << bits | codes[left], return_counts=True)
+                cuts = pa.array(np.searchsorted(pairs >> bits, np.arange(len(texts) + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(start, end - start) for c in batch.columns[1:]), *map(pa.array, zip(*rows), kinds), model.score(texts)],
-                    ["doc_id", "row", "n_tokens", "known", "logs", "rare", "times", "score"],
+                    [*(c.slice(start, end - start) for c in batch.columns[1:]), *map(pa.array, zip(*rows), kinds),
+                     np.add.reduceat(found, np.cumsum(sizes) - sizes),
+                     *(pa.ListArray.from_arrays(cuts, pa.array(v, pa.int64())) for v in (pairs & (1 << bits) - 1, repeats))],
+                    ["doc_id", "row", "n_tokens", "known", "logs", "rare", "times", "score", "grams", "repeats"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     scored = staged(
         as_bytes(docs, F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row")).mapInArrow(
-            score, f"doc_id {kind}, row long, n_tokens long, known long, logs double, rare array<binary>, times array<long>, score double"
+            score, f"doc_id {kind}, row long, n_tokens long, known long, logs double, rare array<binary>, times array<long>, score double, "
+            "grams array<long>, repeats array<long>"
         ),
         "scored-texts",
     )
-    rare = (
+    words_left = (
         scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w"))
         .select("row", F.col("w.rare").alias("word"), F.col("w.times").alias("n"))
         .join(counts, "word")
+        .select("row", "n", (F.col("n") * F.log10(F.col("c") + 1)).alias("logs"), F.lit(0.0).alias("score"))
+    )
+    grams_left = scored.select("row", F.explode(F.arrays_zip("grams", "repeats")).alias("g")).select("row", F.col("g.grams").alias("code"), "g.repeats")
+    gram_scores = staged(score_grams(grams_left.select("code").distinct(), grams, short), "gram-scores")
+    rare = (
+        words_left.union(grams_left.join(gram_scores, "code").select("row", F.lit(0).cast("long"), F.lit(0.0), F.col("repeats") * F.col("score")))
         .groupBy("row")
-        .agg(F.sum("n").alias("more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("more_logs"))
+        .agg(F.sum("n").alias("more"), F.sum("logs").alias("more_logs"), F.sum("score").alias("more_score"))
     )
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1))
-    return scored.drop("rare", "times").join(rare, "row", "left").select(
+    return scored.drop("rare", "times", "grams", "repeats").join(rare, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * float(np.log10(total + kinds + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )
 
 

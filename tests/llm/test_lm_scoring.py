@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from skyfact.llm import lm_scoring
-from skyfact.llm.lm_scoring import END, ORDER, document_scores, fit_byte_model, score_documents
+from skyfact.llm.lm_scoring import END, ORDER, build_contexts, document_scores, score_documents, text_grams
 from tests.conftest import data_root
 
 
@@ -41,13 +41,29 @@ def plain_ppm(training, text):
     return total
 
 
-def test_byte_model_equals_a_plain_walk(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "CONTEXTS", 10**9)
-    training = [b"abracadabra abra", b"", b"cadabra \xc3\xa9", b"banana band"]
-    texts = [b"abra", b"", b"zebra \x00", b"cab banana \xc3\xa9" * 90]
-    model = fit_byte_model(spark.createDataFrame([(t,) for t in training], "text binary"))
-    assert np.allclose((10 ** model.scores.reshape(-1, 256)).sum(axis=1), 1)
-    assert model.score(texts) == pytest.approx([plain_ppm(training, t) for t in texts])
+@pytest.mark.parametrize("held", [0, 20, lm_scoring.FREQUENT_GRAMS])
+def test_scores_equal_a_plain_walk(spark, monkeypatch, held):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_GRAMS", held)
+    training = ["abracadabra abra", "", "cadabra é", "banana band"]
+    texts = ["abra", "", "zebra \x00", "cab banana é" * 90]
+    docs, known = (spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, training))
+    got = {r.doc_id: r.score for r in score_documents(docs, known).collect()}
+    assert [got[i] for i in range(4)] == pytest.approx([plain_ppm([k.encode() for k in training], t.encode()) for t in texts])
+
+
+def test_next_bytes_share_all_probability():
+    codes, counts = np.unique(text_grams([b"abracadabra abra", b"", b"banana band"]), return_counts=True)
+    model = build_contexts(codes, counts, ORDER)
+    for context in (b"abra", b"zbra", b"xxxa", b"\0\0\0\0", b"\xff\xff\xff\xff"):
+        assert model.chances((int.from_bytes(context) << 8) + np.arange(256))[0].sum() == pytest.approx(1)
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """A sentence seen once among many others is still recognised."""
+    common, rare = "the same old line again and again. " * 2000, "Quixotic jackdaws vex my sphinx of black quartz."
+    docs = spark.createDataFrame([(1, common), (2, rare)], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_documents(docs, docs).collect()}
+    assert got[2] == pytest.approx(plain_ppm([common.encode().lower(), rare.encode().lower()], rare.encode().lower()))
 
 
 def test_document_scores(spark, monkeypatch):
