@@ -86,3 +86,17 @@ def test_strict_patterns(spark, monkeypatch):
         assert r.spans.split(",")[: len(want)] == (want or r.spans.split(",")[:0])
         assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(w.startswith(k) for w in want) for k in personal_data.KINDS]
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_trees_learn_from_a_small_table(spark, monkeypatch):
+    fitted = []
+
+    class Recorded(personal_data.GBTClassifier):
+        def _fit(self, rows):
+            fitted.append(rows.count())
+            return super()._fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Recorded)
+    rows = [(i, f"Call +49 30 55501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60)]
+    personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(fitted) == 1 and 60 < fitted[0] < 100
