@@ -100,3 +100,13 @@ def test_trees_learn_from_a_small_table(spark, monkeypatch):
     rows = [(i, f"Call +49 30 55501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60)]
     personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(fitted) == 1 and 60 < fitted[0] < 100
+
+
+def test_finds_a_common_format_that_no_pattern_confirms(spark):
+    phones = [(i, f"Call +49 30 55501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60)]
+    others = [(i, f"Call 0049 30 5501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60, 99)]
+    found = personal_data.find_personal_data(spark.createDataFrame(phones + others, "doc_id long, text string")).collect()
+    texts = dict(phones + others)
+    assert {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.likely] for r in found} == {
+        i: [f"0049 30 5501{i:02}"] if i >= 60 else [] for i in texts
+    }
