@@ -9,6 +9,7 @@ article is short thus still gives the article and not a longer notice.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -30,6 +31,7 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 CLASS = re.compile(r"""\bclass\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "center"}
+ARTICLES = ("article", "main")
 # Elements that begin and end a block of text.
 BLOCKS = CONTAINERS - {"td"} | set(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption hr address details summary caption thead tfoot".split()
@@ -43,6 +45,8 @@ ASIDE_NAMES = set(
     "sidebar aside widget comment comments reply replies discussion notice cookie cookies consent popup modal alert "
     "newsletter subscribe share sharing social related complementary contentinfo search".split()
 )
+# Long text in these is still no article.
+DISCUSSIONS = {"comment", "comments", "reply", "replies", "discussion"}
 CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "tr"}}
 # Share of a page's running text that its main container must hold.
 MOST_TEXT = 0.7
@@ -52,30 +56,53 @@ def _values(pattern: re.Pattern, attributes: str) -> list[str]:
     return [word for found in pattern.findall(attributes) for word in "".join(found).lower().split()]
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    if tag in ASIDES:
-        return True
+def _named_aside(tag: str, attributes: str) -> bool:
     if "=" not in attributes or tag in ("html", "body", "main", "article"):
         return False
     return any(part in ASIDE_NAMES for name in _values(NAMES, attributes) for part in re.split(r"[-_\d]+", name))
 
 
-def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
+def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
     """The blocks of text outside asides, in order, each with its containers
     (outermost first; tag and classes without numbers, and the element's
-    number after a space)."""
-    open_tags: list[tuple[str, bool, str]] = []
+    number after a space).
+
+    An element that is an aside by name only, such as "has-sidebar", may wrap the
+    page. It counts as a wrapper if no article is outside such elements, and it
+    holds most of the text or an article longer than all text outside.
+    """
+    blocks = list(_all_blocks(html))
+    kept = [(containers, text) for containers, asides, text in blocks if not asides]
+    if len(kept) == len(blocks) or any(c.startswith(ARTICLES) for containers, _ in kept for c in containers):
+        return kept
+    outside, total = sum(len(text) for _, text in kept), sum(len(text) for *_, text in blocks)
+    held: Counter = Counter()
+    articles: Counter = Counter()
+    for containers, asides, text in blocks:
+        inner = max((int(c.rpartition(" ")[2]) for c in containers if c.startswith(ARTICLES)), default=0)
+        for number in asides:
+            held[number] += len(text)
+            articles[number] += len(text) * (inner > abs(number))
+    wrappers = {n for n in held if n > 0 and (held[n] >= MOST_TEXT * total or articles[n] > outside)}
+    return [(containers, text) for containers, asides, text in blocks if wrappers.issuperset(asides)]
+
+
+def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
+    """All blocks of text outside elements that are asides by their tag, each
+    with its containers and the numbers of the asides by name around it, those
+    of discussions negative."""
+    open_tags: list[tuple[str, tuple[int, ...] | None, str]] = []
     parts: list[str] = []
     place, opened = 0, 0
 
-    def block() -> Iterator[tuple[tuple[str, ...], str]]:
+    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            yield tuple(path for _, _, path in open_tags if path), text
+            yield tuple(path for _, _, path in open_tags if path), (open_tags[-1][1] or ()) if open_tags else (), text
 
     for markup in MARKUP.finditer(html):
-        if place < markup.start() and not any(aside for _, aside, _ in open_tags[-1:]):
+        if place < markup.start() and not (open_tags and open_tags[-1][1] is None):
             parts.append(html[place : markup.start()])
         place = markup.end()
         tag = (markup["tag"] or "").lower()
@@ -99,13 +126,17 @@ def text_blocks(html: str) -> Iterator[tuple[tuple[str, ...], str]]:
             if earlier in CONTAINERS or earlier in ("ul", "ol", "dl"):
                 break
         path = ""
+        opened += 1
         if tag in CONTAINERS:
-            opened += 1
             classes = (re.sub(r"\d+", "", c) for c in _values(CLASS, markup["attributes"]))
             path = ".".join([tag, *classes]) + f" {opened}"
-        aside = bool(open_tags and open_tags[-1][1]) or _is_aside(tag, markup["attributes"])
-        open_tags.append((tag, aside, path))
-    if not any(aside for _, aside, _ in open_tags[-1:]):
+        asides = open_tags[-1][1] if open_tags else ()
+        if tag in ASIDES:
+            asides = None
+        elif asides is not None and _named_aside(tag, markup["attributes"]):
+            asides += (-opened if DISCUSSIONS.intersection(_values(NAMES, markup["attributes"])) else opened,)
+        open_tags.append((tag, asides, path))
+    if not (open_tags and open_tags[-1][1] is None):
         parts.append(html[place:])
     yield from block()
 
@@ -126,7 +157,7 @@ def main_path(html: str) -> str | None:
             sizes[containers[:depth]] = sizes.get(containers[:depth], 0) + len(text)
     if not total:
         return None
-    named = [c for c in sizes if c and c[-1].startswith(("article", "main"))]
+    named = [c for c in sizes if c and c[-1].startswith(ARTICLES)]
     wanted = [c for c, size in sizes.items() if size >= MOST_TEXT * total]
     return _path(max(named, key=lambda c: (sizes[c], len(c))) if named else max(wanted, key=len))
 

@@ -23,6 +23,16 @@ def test_article_without_its_surroundings():
     assert extract_text(PAGE, main_path(PAGE)) == extract_text(PAGE, "html body div.gone") == want
 
 
+def test_a_wrapper_named_like_an_aside_keeps_its_article():
+    text = "Words of the article. " * 9
+    for wrapper in ('class="layout has-sidebar"', 'id="search-page"', "class=with-nav"):
+        for tag in ("article", "main", "div"):
+            page = f"<body><div {wrapper}><div class=sidebar>More</div><{tag}><p>{text}</{tag}></div><p class=ad>Buy</p></body>"
+            assert extract_text(page, main_path(page)) == text.strip()
+    page = f"<body><div class=post><p>Short post</div><div class=comments><article>{text}</article></div></body>"
+    assert extract_text(page, main_path(page)) == "Short post"
+
+
 def test_given_pages(spark):
     folder = f"{data_root()}/sf0.01"
     got = {r.page_id: r for r in page_main_texts(spark, folder).collect()}
