@@ -146,20 +146,27 @@ def _path(containers: tuple[str, ...]) -> str:
 
 
 def main_path(html: str) -> str | None:
-    """The path of the innermost container with most of a page's running text,
-    or None for a page without text. An article or main element with any text
-    is preferred."""
+    """The path of the container of a page's article, or None for a page without
+    text: an article or main element with any text, or else the outermost element
+    in the body around the innermost container with most of the running text, so
+    that headings, leads and further sections stay."""
     sizes: dict[tuple[str, ...], int] = {}
-    total = 0
+    total, direct = 0, set()
     for containers, text in text_blocks(html):
         total += len(text)
+        direct.add(containers)
         for depth in range(len(containers) + 1):
             sizes[containers[:depth]] = sizes.get(containers[:depth], 0) + len(text)
     if not total:
         return None
     named = [c for c in sizes if c and c[-1].startswith(ARTICLES)]
     wanted = [c for c, size in sizes.items() if size >= MOST_TEXT * total]
-    return _path(max(named, key=lambda c: (sizes[c], len(c))) if named else max(wanted, key=len))
+    if named:
+        return _path(max(named, key=lambda c: (sizes[c], len(c))))
+    inner = max(wanted, key=len)
+    page = sum(c.startswith(("html", "body")) for c in inner)
+    # Text directly in the body, such as a heading, is the article's too.
+    return _path(inner[:page] if inner[:page] in direct else inner[: page + 1])
 
 
 def extract_text(html: str, path: str | None) -> str:

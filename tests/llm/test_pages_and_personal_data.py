@@ -33,6 +33,14 @@ def test_a_wrapper_named_like_an_aside_keeps_its_article():
     assert extract_text(page, main_path(page)) == "Short post"
 
 
+def test_heading_and_lead_beside_the_longest_part_stay():
+    text = "Words of the article. " * 9
+    page = f"<body><div class=post><h1>Title</h1><div class=lead>Lead</div><div class=body><p>{text}</div></div><div>Legal</div></body>"
+    assert extract_text(page, main_path(page)) == f"Title\nLead\n{text.strip()}"
+    page = f"<body><h1>Title</h1><div class=body><p>{text}</div></body>"
+    assert extract_text(page, main_path(page)) == f"Title\n{text.strip()}"
+
+
 def test_given_pages(spark):
     folder = f"{data_root()}/sf0.01"
     got = {r.page_id: r for r in page_main_texts(spark, folder).collect()}
