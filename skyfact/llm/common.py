@@ -48,3 +48,15 @@ def text_slices(texts: Sequence, size: int) -> Iterator[tuple[int, int]]:
             start, held = end, 0
     if start < len(texts):
         yield start, len(texts)
+
+
+def word_lists(text: bytes, size: int = 1_000_000) -> Iterator[list[bytes]]:
+    """The words of a text whose only white space is the space character, in
+    order, in lists of about ``size`` bytes: a very long text is never held as
+    one list of words."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + size)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end

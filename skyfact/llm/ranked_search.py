@@ -19,13 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfact.llm.common import staged
+from skyfact.llm.common import staged, word_lists
 from skyfact.sources.tables import read_table
 
-# Characters of items searched in one pass over the documents, and bytes of a
-# document whose words are held at once.
+# Characters of items searched in one pass over the documents.
 ITEM_BLOCK = 4_000_000
-TEXT_SLICE = 1_000_000
 
 # ASCII letters and digits belong to terms, as do all bytes of other characters.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -33,12 +31,7 @@ _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)
 
 def terms(text: bytes) -> Iterator[list[bytes]]:
     """The terms of a UTF-8 text in order, in lists of bounded size."""
-    text, start = text.translate(_TERM_BYTES), 0
-    while start < len(text):
-        end = text.find(b" ", start + TEXT_SLICE)
-        end = len(text) if end < 0 else end
-        yield text[start:end].split()
-        start = end
+    return word_lists(text.translate(_TERM_BYTES))
 
 
 def _term_counts(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 
 from skyfact.llm import ranked_search
+from skyfact.llm.common import word_lists
 from skyfact.llm.ranked_search import ranked_documents, score_item
 
 DOCS = "doc_id long, text string, item_id int, score string, n int"
@@ -42,7 +43,6 @@ def test_matches_scoring_every_document(spark, monkeypatch):
     """Made-up texts: nulls, empty ones, ties, repeated rows, capitals outside
     ASCII, a long text, and items in several blocks."""
     monkeypatch.setattr(ranked_search, "ITEM_BLOCK", 60)
-    monkeypatch.setattr(ranked_search, "TEXT_SLICE", 50)
     rng = random.Random(3)
     vocabulary = [f"W{int(rng.paretovariate(0.6))}x" for _ in range(400)] + ["Éa", "éa", "b_c", "the", "the", "the"]
     docs = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([1, 5, 60])))) for i in range(400)]
@@ -62,6 +62,12 @@ def test_no_accumulators_once_new_documents_cannot_win():
     assert not score_item([common], 10, 2, 8).any()
 
 
+def test_word_lists_cut_between_words():
+    text = b" ab cde  f" + b"g" * 20 + b" h "
+    assert [w for size in (1, 4, 99) for part in word_lists(text, size) for w in part] == 3 * text.split()
+    assert max(len(part) for part in word_lists(b"a " * 50, 10)) <= 6
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)
     assert ranked_documents(docs, items).count() == 0
