@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skyfact.operators import cleaning, dimensions, estimates, facts, model, network, quality, reports, star
-from skyfact.plans import incremental, warehouse
+from skyfact.plans import incremental, refresh, warehouse
 from skyfact.session import fresh_work_path
 from skyfact.sources.parquet import first_rows, read_written_table, write_table
 from skyfact.sources.tables import airport_lookup, carrier_lookup, flight_records, rotation_records
@@ -198,9 +198,9 @@ def airline_dimension_lookup_check(spark: SparkSession, data_dir: str) -> DataFr
 # ------------------------------------------------------------- cleaning outcome
 
 
-def quarantine_rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the quarantine table and return it read back."""
-    path = fresh_work_path(spark, "quarantine")
+    path = target or fresh_work_path(spark, "quarantine")
     write_table(cleaning.quarantine_rejected_flights(flight_records(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -290,45 +290,52 @@ def delay_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- jobs that write
-# Output goes to a new folder under the session's shared checkpoint folder
-# (``spark.checkpoint.dir``), one per run.
+# Output goes to the folder ``target``. Without one it goes to a new folder
+# under the session's shared checkpoint folder (``spark.checkpoint.dir``).
 
 
-def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean, write the cleaned table, and return it read back and checked."""
-    return warehouse.clean_and_write(flight_records(spark, data_dir), fresh_work_path(spark, "clean_flights"))
+    return warehouse.clean_and_write(flight_records(spark, data_dir), target or fresh_work_path(spark, "clean_flights"))
 
 
-def clean_stage_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_stage_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage cleaned flights as gzip CSV part files and read the stage back."""
-    return warehouse.stage_round_trip(cleaned(spark, data_dir), fresh_work_path(spark, "clean_stage"))
+    return warehouse.stage_round_trip(cleaned(spark, data_dir), target or fresh_work_path(spark, "clean_stage"))
 
 
-def preview_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_clean_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the cleaned table, then read back its first 1,000 rows in
     source order with the declared types."""
-    path = fresh_work_path(spark, "clean_flights")
+    path = target or fresh_work_path(spark, "clean_flights")
     write_table(cleaning.clean_flights(flight_records(spark, data_dir)), path)
     return first_rows(read_written_table(spark, path), 1000)
 
 
-def export_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean once, then build the warehouse from the written cleaned table
     and export each non-empty table as a header CSV folder."""
-    base = fresh_work_path(spark, "warehouse_export")
+    base = target or fresh_work_path(spark, "warehouse_export")
     clean = warehouse.clean_and_write(flight_records(spark, data_dir), f"{base}/clean_flights")
     return warehouse.export_warehouse(clean, f"{base}/tables")
 
 
-def incremental_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean every delivery file into a new target, one file per commit,
-    and return the committed rows."""
-    target = fresh_work_path(spark, "incremental_clean")
-    incremental.incremental_clean_load(flight_records(spark, data_dir), target)
-    return incremental.read_committed(spark, target)
+def incremental_clean_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the delivery files that ``target`` doesn't hold yet, one commit
+    per file, and return all committed rows."""
+    path = target or fresh_work_path(spark, "incremental_clean")
+    incremental.incremental_clean_load(flight_records(spark, data_dir), path)
+    return incremental.read_committed(spark, path)
 
 
-def upsert_latest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all cleaned flights into a new current-state table by natural key."""
-    table = fresh_work_path(spark, "current_flights")
-    return incremental.merge_into(spark, table, cleaned(spark, data_dir))
+def upsert_latest_flights(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge all cleaned flights into the current-state table by natural key."""
+    return incremental.merge_into(spark, target or fresh_work_path(spark, "current_flights"), cleaned(spark, data_dir))
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the warehouse at ``target`` up to date with the delivery files
+    that it hasn't applied, and return its airport-day operations."""
+    path = target or fresh_work_path(spark, "warehouse")
+    refresh.apply_deliveries(flight_records(spark, data_dir), path)
+    return refresh.read_operations(spark, path)

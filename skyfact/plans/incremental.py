@@ -21,71 +21,70 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL, clean_flights
-from skyfact.schema import CLEAN_FLIGHT_NAMES, NATURAL_FLIGHT_KEY
+from skyfact.schema import NATURAL_FLIGHT_KEY, known_first
 
 _DATA = "data"
 _COMMITS = "_commits"
 _VERSIONS = "_versions"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, **options: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except AnalysisException:
         return None
 
 
 def committed_files(spark: SparkSession, target_dir: str) -> set[str]:
     """Delivery files whose cleaned rows are all in the target."""
-    log = _read_or_none(spark, f"{target_dir}/{_COMMITS}")
+    log = read_or_none(spark, f"{target_dir}/{_COMMITS}")
     if log is None:
         return set()
     return {r[0] for r in log.select("src_file").distinct().collect()}
 
 
 def read_committed(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The target's cleaned rows from committed files, in cleaned-column order."""
-    data = _read_or_none(spark, f"{target_dir}/{_DATA}")
-    log = _read_or_none(spark, f"{target_dir}/{_COMMITS}")
+    """The target's cleaned rows from committed files, with every column that
+    any file had."""
+    data = read_or_none(spark, f"{target_dir}/{_DATA}", mergeSchema="true")
+    log = read_or_none(spark, f"{target_dir}/{_COMMITS}")
     if data is None or log is None:
         raise FileNotFoundError(f"nothing committed at {target_dir}")
-    return data.join(log.select("src_file").distinct(), "src_file", "left_semi").select(*CLEAN_FLIGHT_NAMES)
+    return known_first(data.join(log.select("src_file").distinct(), "src_file", "left_semi"))
 
 
-def incremental_clean_load(
-    raw: DataFrame,
-    target_dir: str,
-    files_per_step: int = 1,
-    max_steps: int | None = None,
-) -> list[str]:
-    """Clean the delivery files not yet committed, in ascending file-name
-    order, ``files_per_step`` files per commit; stop after ``max_steps``
-    commits when given. Returns the files committed by this call.
+def incremental_clean_load(raw: DataFrame, target_dir: str, files_per_pass: int | None = None, max_files: int | None = None) -> list[str]:
+    """Clean the delivery files not yet committed and commit them one by one,
+    in ascending file-name order. Returns the files committed by this call,
+    at most ``max_files`` if given.
 
-    The list of delivery files is small (one per month and re-send), so it
-    is read to the driver to order the commits.
+    All pending files, or ``files_per_pass`` at a time, are cleaned and written
+    in one pass over ``raw``, each into a partition of its own. A file counts
+    once its name is in the commit log. Whatever a stopped run wrote without
+    committing is replaced by the next one. The list of delivery files is small
+    (one per month and re-send), so it is read to the driver.
     """
     spark = raw.sparkSession
     target_dir = target_dir.rstrip("/")
     done = committed_files(spark, target_dir)
     files = [r[0] for r in raw.select("src_file").distinct().orderBy("src_file").collect()]
-    pending = [f for f in files if f not in done]
-    committed: list[str] = []
-    for step, i in enumerate(range(0, len(pending), files_per_step)):
-        if max_steps is not None and step >= max_steps:
-            break
-        batch = pending[i : i + files_per_step]
+    pending = [f for f in files if f not in done][:max_files]
+    size = files_per_pass or max(1, len(pending))
+    for i in range(0, len(pending), size):
+        batch = pending[i : i + size]
         rows = clean_flights(raw.where(F.col("src_file").isin(batch)))
         (
-            rows.write.mode("overwrite")
+            rows.hint("rebalance", F.col("src_file"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("src_file")
             .parquet(f"{target_dir}/{_DATA}")
         )
+        # One log file per delivery file: each is committed by itself.
         marks = spark.createDataFrame([(f,) for f in batch], "src_file string")
-        marks.write.mode("append").parquet(f"{target_dir}/{_COMMITS}")
-        committed += batch
-    return committed
+        marks.repartitionByRange(len(batch), "src_file").write.mode("append").parquet(f"{target_dir}/{_COMMITS}")
+    return pending
 
 
 # ---------------------------------------------------------------- current state by natural key
@@ -106,27 +105,28 @@ def latest_by_key(
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     """Current state after merging ``updates``: later versions replace
     earlier ones; merging files one by one equals merging them at once."""
-    return latest_by_key(updates if current is None else current.unionByName(updates))
+    return latest_by_key(updates if current is None else current.unionByName(updates, allowMissingColumns=True))
 
 
-_MONTH = "flight_month"
-_NO_DATE = "none"
+MONTH = "flight_month"
+NO_DATE = "none"
 
 
-def _month_of() -> Column:
-    return F.coalesce(F.date_format("FlightDate", "yyyy-MM"), F.lit(_NO_DATE))
+def flight_month() -> Column:
+    """The month of the flight date, by which tables of flights are split."""
+    return F.coalesce(F.date_format("FlightDate", "yyyy-MM"), F.lit(NO_DATE))
 
 
 def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    return _read_or_none(spark, f"{table_dir}/{_VERSIONS}")
+    return read_or_none(spark, f"{table_dir}/{_VERSIONS}")
 
 
 def _latest_folders(manifest: DataFrame, months: list[str] | None = None) -> list[tuple[str, str]]:
     """(month, folder) of the newest version of each month (all months, or
     those listed). The manifest has one row per month and merge, so it stays
     small: calendar months times merges."""
-    m = manifest if months is None else manifest.where(F.col(_MONTH).isin(months))
-    best = m.groupBy(_MONTH).agg(F.max_by("folder", "version").alias("folder"))
+    m = manifest if months is None else manifest.where(F.col(MONTH).isin(months))
+    best = m.groupBy(MONTH).agg(F.max_by("folder", "version").alias("folder"))
     return [(r[0], r[1]) for r in best.collect()]
 
 
@@ -136,8 +136,8 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     manifest = _manifest(spark, table_dir)
     if manifest is None:
         return None
-    paths = [f"{table_dir}/{folder}/{_MONTH}={month}" for month, folder in _latest_folders(manifest)]
-    return spark.read.parquet(*paths).select(*CLEAN_FLIGHT_NAMES)
+    paths = [f"{table_dir}/{folder}/{MONTH}={month}" for month, folder in _latest_folders(manifest)]
+    return known_first(spark.read.option("mergeSchema", "true").parquet(*paths))
 
 
 def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataFrame:
@@ -152,24 +152,23 @@ def merge_into(spark: SparkSession, table_dir: str, updates: DataFrame) -> DataF
     """
     table_dir = table_dir.rstrip("/")
     manifest = _manifest(spark, table_dir)
-    updates = updates.select(*CLEAN_FLIGHT_NAMES)
-    months = [r[0] for r in updates.select(_month_of().alias("m")).distinct().collect()]
+    months = [r[0] for r in updates.select(flight_month().alias("m")).distinct().collect()]
     current = None
     version = 1
     if manifest is not None:
         version = manifest.agg(F.max("version")).first()[0] + 1
         touched = _latest_folders(manifest, months)
         if touched:
-            current = spark.read.parquet(
-                *[f"{table_dir}/{folder}/{_MONTH}={month}" for month, folder in touched]
-            ).select(*CLEAN_FLIGHT_NAMES)
+            current = spark.read.option("mergeSchema", "true").parquet(
+                *[f"{table_dir}/{folder}/{MONTH}={month}" for month, folder in touched]
+            )
     folder = f"version={version:08d}-{uuid.uuid4().hex[:8]}"
-    merged = merge_latest(current, updates).withColumn(_MONTH, _month_of())
+    merged = merge_latest(current, updates).withColumn(MONTH, flight_month())
     # Rows of a month go to one task, large months to several.
-    merged.hint("rebalance", F.col(_MONTH)).write.partitionBy(_MONTH).parquet(f"{table_dir}/{folder}")
+    merged.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(f"{table_dir}/{folder}")
     schema = T.StructType(
         [
-            T.StructField(_MONTH, T.StringType()),
+            T.StructField(MONTH, T.StringType()),
             T.StructField("version", T.LongType()),
             T.StructField("folder", T.StringType()),
         ]

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfact.operators import cleaning, dimensions, facts, reports
+from skyfact.operators.keys import number_rows
+from skyfact.plans.incremental import incremental_clean_load, read_committed
 from skyfact.sources import csv as csv_io
 from skyfact.sources import jdbc
 from skyfact.sources.parquet import read_written_table, write_table
@@ -73,7 +75,7 @@ def export_tables(tables: dict[str, tuple[DataFrame, bool]], out_dir: str) -> li
             continue
         path = f"{out_dir.rstrip('/')}/{name}"
         csv_io.write_csv(df, path)
-        done.append((name, csv_io.read_text_csv(df.sparkSession, path).count(), True))
+        done.append((name, csv_io.read_text_csv(df.sparkSession, path, multiLine="true").count(), True))
     return done
 
 
@@ -144,6 +146,26 @@ def full_warehouse_run(
     return spark.createDataFrame(rows, RUN_SCHEMA)
 
 
+def numbered_flights(vuelos: DataFrame) -> DataFrame:
+    """The loaded flights with their key in ``fact_vuelos``, ``ID_Vuelo``, in
+    place of the row index."""
+    return number_rows(vuelos, "ID_Vuelo", ["row_idx"]).select("ID_Vuelo", *[F.col(f"`{c}`") for c in vuelos.columns if c != "row_idx"])
+
+
+def load_changing_deliveries(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Load the delivery CSV files at ``path`` that the cleaned table at
+    ``target`` doesn't hold yet, and return the whole table, with every column
+    that any file ever had.
+
+    Files with the same columns are loaded together, and a cleaning rule only
+    applies to files that have its column. Each delivery file is committed by
+    itself, by the name in its ``src_file`` column.
+    """
+    for files in csv_io.csv_files_by_columns(spark, path, csv_io.LATIN_1).values():
+        incremental_clean_load(csv_io.read_flight_csv(spark, files, multi_line=True), target)
+    return read_committed(spark, target)
+
+
 def register_views(clean: DataFrame, view_prefix: str = "") -> list[str]:
     """Register the cleaned flights as ``vuelos`` and the eight warehouse
     tables under their own names as temporary views, for ad-hoc Spark SQL

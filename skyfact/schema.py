@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Raw on-time record as delivered: (column, Spark type), in delivery order.
@@ -92,3 +94,10 @@ NATURAL_FLIGHT_KEY = [
     "Dest",
     "CRSDepTime",
 ]
+
+
+def known_first(flights: DataFrame, names: list[str] = CLEAN_FLIGHT_NAMES) -> DataFrame:
+    """``flights`` with the columns of ``names`` that it has first, in that
+    order, followed by any others."""
+    present = [c for c in names if c in flights.columns]
+    return flights.select(*[F.col(f"`{c}`") for c in [*present, *[c for c in flights.columns if c not in present]]])

@@ -152,7 +152,7 @@ def test_jdbc_append_and_overwrite(spark, raw):
 def test_incremental_load_survives_stops(spark, raw, scratch_dir):
     target = os.path.join(scratch_dir, "inc")
     files = sorted(r[0] for r in raw.select("src_file").distinct().collect())
-    first = incremental.incremental_clean_load(raw, target, files_per_step=2, max_steps=3)
+    first = incremental.incremental_clean_load(raw, target, files_per_pass=4, max_files=6)
     assert first == files[:6]
     # An interrupted run: the next file's rows are written but never committed.
     nxt = clean_flights(raw.where(F.col("src_file") == files[6]))
@@ -160,7 +160,7 @@ def test_incremental_load_survives_stops(spark, raw, scratch_dir):
         os.path.join(target, "data")
     )
     assert incremental.read_committed(spark, target).where(F.col("src_file") == files[6]).count() == 0
-    rest = incremental.incremental_clean_load(raw, target, files_per_step=5)
+    rest = incremental.incremental_clean_load(raw, target, files_per_pass=50)
     assert rest == files[6:]
     assert incremental.incremental_clean_load(raw, target) == []
     got = incremental.read_committed(spark, target)
