@@ -147,9 +147,13 @@ def tail_daily_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays carried over between an aircraft's legs, from the latest version
-    of each flight in the rotation records."""
+    of each leg in the rotation records."""
     clean = cleaning.clean_flights(rotation_records(spark, data_dir))
-    return reports.tail_delay_propagation(incremental.latest_by_key(clean))
+    return reports.tail_delay_propagation(incremental.latest_by_key(clean, reports.LEG_KEY))
+
+
+def operations_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.operations_cube(cleaned(spark, data_dir))
 
 
 def monthly_cancellation_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +195,10 @@ def carrier_code_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.carrier_code_history(cleaned(spark, data_dir), carrier_lookup(spark, data_dir))
 
 
+def flight_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return star.flight_dimension_keys(cleaned(spark, data_dir))
+
+
 def airline_dimension_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.airline_dimension_lookup_check(cleaned(spark, data_dir), carrier_lookup(spark, data_dir))
 
@@ -226,6 +234,10 @@ def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_flight_keys(flight_records(spark, data_dir))
 
 
+def flight_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.flight_correction_log(flight_records(spark, data_dir))
+
+
 def delivery_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.delivery_file_report(flight_records(spark, data_dir))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from skyfact.functions.expressions import (
 )
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL as _CLEAN
 from skyfact.operators.cleaning import reject_reason
+from skyfact.operators.keys import ROWS_PER_TASK, number_within_groups
 from skyfact.schema import CAUSE_COLUMNS, NATURAL_FLIGHT_KEY, RAW_FLIGHT_COLUMNS, RAW_FLIGHT_NAMES
 
 
@@ -97,25 +98,59 @@ def duplicate_flight_keys(raw: DataFrame) -> DataFrame:
     versions (contents other than row index and file; NULL equals NULL,
     NaN equals NaN).
 
-    Repeated keys are found with one counting aggregate; only their records
-    are then brought together. Files and versions are each a two-step
-    distinct count (group by key and value, then count per key), which is
-    combined map-side, so even one key holding a third of all records never
-    gathers its records, files or versions in one place.
+    Versions and files are each counted in two steps (by key and value, then
+    per key), which combine map-side, so even one key holding a third of all
+    records never gathers its records, files or versions in one place. Keys
+    with a single record are dropped before the two counts are joined.
     """
     key = NATURAL_FLIGHT_KEY
-    repeated = raw.groupBy(*key).agg(_rows().alias("registros")).where(F.col("registros") >= 2)
-    content = [c for c in raw.columns if c not in ("row_idx", "src_file")]
-    rows = raw.join(repeated.select(*key), _null_safe_on(raw, repeated, key), "left_semi")
-    versions = (
-        rows.groupBy(*content)
-        .agg(_rows().alias("_n"))
-        .groupBy(*key)
-        .agg(F.sum("_n").alias("registros"), _rows().alias("versiones"))
-    )
-    files = rows.select(*key, "src_file").distinct().groupBy(*key).agg(_rows().alias("archivos"))
+
+    def per_key(values: list[str], name: str) -> DataFrame:
+        distinct = raw.groupBy(*key, *[c for c in values if c not in key]).agg(_rows().alias("_n"))
+        return distinct.groupBy(*key).agg(F.sum("_n").alias("registros"), _rows().alias(name)).where("registros > 1")
+
+    versions = per_key([c for c in raw.columns if c not in ("row_idx", "src_file")], "versiones")
+    files = per_key(["src_file"], "archivos")
     return versions.join(files, _null_safe_on(versions, files, key)).select(
-        *[versions[c] for c in key], "registros", "archivos", "versiones"
+        *[versions[c] for c in key], versions["registros"], "archivos", "versiones"
+    )
+
+
+def flight_correction_log(raw: DataFrame, hot_rows: int = ROWS_PER_TASK) -> DataFrame:
+    """What each later delivery changed in a flight delivered before: one row
+    per column, with its old and new value as number or text.
+
+    The records of a natural key (date text as delivered) are its versions, in
+    the order of file name and row index; each is compared with the one before
+    it. NULL equals NULL and NaN equals NaN, so exact repeats give no rows.
+    Applied in order to the first version, the changes give the last one.
+
+    One shuffle brings the versions of a key together. Those of a key with more
+    than ``hot_rows`` records are numbered in slices and joined to the version
+    before, so no task holds them all.
+    """
+    key, kept = NATURAL_FLIGHT_KEY, ["row_idx", "src_file"]
+    ordinary, big = number_within_groups(raw, "_version", key, ["src_file", "row_idx"], hot_rows)
+    record = F.struct(*[F.col(f"`{c}`") for c in raw.columns if c not in ("src_file", *key)])
+    in_order = Window.partitionBy(*key).orderBy("_version")
+    ordinary = ordinary.select(*kept, record.alias("_now"), F.lag(record).over(in_order).alias("_before")).where("_before IS NOT NULL")
+    before = big.select(*[F.col(c).alias(f"_{c}") for c in key], (F.col("_version") + 1).alias("_next"), record.alias("_before"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key], F.col("_version") == F.col("_next"))
+    pairs = ordinary.union(big.join(before, same).select(*kept, record.alias("_now"), "_before"))
+    changes = []
+    for f in raw.schema.fields:
+        if f.name in (*kept, *key):
+            continue
+        old, new = (F.col(side).getField(f.name) for side in ("_before", "_now"))
+        numbers, texts = (old, new), (F.lit(None), F.lit(None))
+        if isinstance(f.dataType, T.StringType):
+            numbers, texts = texts, numbers
+        values = [*[v.cast("double") for v in numbers], *[v.cast("string") for v in texts]]
+        names = ["numero_anterior", "numero_nuevo", "texto_anterior", "texto_nuevo"]
+        change = F.struct(F.lit(f.name).alias("columna"), *[v.alias(n) for v, n in zip(values, names)])
+        changes.append(F.when(~old.eqNullSafe(new), change))
+    return pairs.select(*kept, F.col("_before.row_idx").alias("row_idx_anterior"), F.inline(F.array_compact(F.array(*changes)))).select(
+        "row_idx", "columna", "src_file", "row_idx_anterior", "numero_anterior", "numero_nuevo", "texto_anterior", "texto_nuevo"
     )
 
 
@@ -321,3 +356,21 @@ WITH c AS (
     AND NASDelay IS NOT NULL AND NOT isnan(NASDelay) AND SecurityDelay IS NOT NULL AND NOT isnan(SecurityDelay)
     AND LateAircraftDelay IS NOT NULL AND NOT isnan(LateAircraftDelay))
 SELECT * FROM c WHERE ArrDelayMinutes IS NULL OR isnan(ArrDelayMinutes) OR ArrDelayMinutes <> suma_causas"""
+
+_CHANGE_SQL = """SELECT row_idx, '{0}' AS columna, src_file, before.row_idx AS row_idx_anterior,
+       {1} AS numero_anterior, {2} AS numero_nuevo, {3} AS texto_anterior, {4} AS texto_nuevo
+FROM v WHERE before IS NOT NULL AND before."{0}" IS DISTINCT FROM now."{0}\""""
+
+
+def _change_sql(name: str, text: bool) -> str:
+    values, missing = (f'before."{name}"', f'now."{name}"'), ("NULL", "NULL")
+    numbers, texts = (missing, values) if text else (values, missing)
+    return _CHANGE_SQL.format(name, *[f"CAST({v} AS DOUBLE)" for v in numbers], *[f"CAST({v} AS VARCHAR)" for v in texts])
+
+
+FLIGHT_CORRECTION_LOG_SQL = f"""WITH v AS (
+  SELECT row_idx, src_file, t AS now, lag(t) OVER (PARTITION BY {", ".join(NATURAL_FLIGHT_KEY)} ORDER BY src_file, row_idx) AS before
+  FROM flight_records AS t)
+""" + "\nUNION ALL\n".join(
+    _change_sql(n, isinstance(t, T.StringType)) for n, t in RAW_FLIGHT_COLUMNS if n not in ("row_idx", "src_file", *NATURAL_FLIGHT_KEY)
+)

@@ -372,47 +372,73 @@ def tail_daily_legs(clean: DataFrame) -> DataFrame:
     )
 
 
-def tail_delay_propagation(clean: DataFrame, threshold: float = 15, hot_rows: int = 1 << 20) -> DataFrame:
-    """Each aircraft's legs within a day in scheduled order, with the previous
-    leg's arrival delay and whether a late arrival carried into a late
-    departure of the next leg. A leg follows the previous one only if it leaves
-    from where that one landed. ``clean`` should hold one record per flight;
-    a re-sent copy would count as a leg of its own.
-
-    Legs are numbered within (aircraft, day) by scheduled departure (then
-    source order). Ordinary aircraft-days take the previous leg with a
-    window; an aircraft-day larger than ``hot_rows`` legs (a placeholder
-    registration, say) is split across tasks and its previous legs are found
-    by an equi-join on (aircraft, day, leg number), so no task holds it whole.
-    Records without an aircraft or a parsed date are left out.
+# One leg of an aircraft, delivered once or more.
+LEG_KEY = ["Tail_Number", "FlightDate", "Reporting_Airline", "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime"]
+
+
+def tail_delay_propagation(legs: DataFrame, threshold: float = 15, hot_rows: int = 1 << 20) -> DataFrame:
+    """Each aircraft's legs of a day in scheduled order, and how late arrivals
+    carry on to later legs.
+
+    A leg is carried (``arrastrado``) if it leaves late from where the leg
+    before arrived late. Carried legs that follow each other form a chain;
+    ``tramo_inicial`` is the leg where it began. ``legs`` holds one record per
+    leg: a re-sent copy would count as a leg of its own. Records without an
+    aircraft or a parsed date are left out.
+
+    Ordinary aircraft-days look back with a window. One with more than
+    ``hot_rows`` legs (a placeholder registration, say) is cut into slices by
+    leg number: the leg before comes by an equi-join, and the last start of a
+    chain is handed on from slice to slice. So no task holds it whole.
     """
-    group = ["Tail_Number", "FlightDate"]
-    legs = clean.where(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()).select(
-        "row_idx", *group, "Origin", "Dest", "CRSDepTime", "DepDelayMinutes", "ArrDelayMinutes"
+    day = ["matricula", "fecha"]
+    named = legs.where(F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull()).select(
+        F.col("Tail_Number").alias("matricula"), F.col("FlightDate").alias("fecha"), "row_idx", "CRSDepTime", "Origin", "Dest",
+        F.col("DepDelayMinutes").alias("retraso_salida"), F.col("ArrDelayMinutes").alias("retraso_llegada"),
     )
-    ordinary, big = number_within_groups(legs, "tramo", group, ["CRSDepTime", "row_idx"], hot_rows)
-    w = Window.partitionBy(*group).orderBy(F.col("tramo"))
-    ordinary = ordinary.withColumns(
-        {"_prev": F.lag("ArrDelayMinutes").over(w), "_landed": F.lag("Dest").over(w)}
+    ordinary, big = number_within_groups(named, "tramo", day, ["CRSDepTime", "row_idx"], hot_rows)
+    in_order = Window.partitionBy(*day).orderBy("tramo")
+    ordinary = ordinary.withColumns({"retraso_previo": F.lag("retraso_llegada").over(in_order), "llegada": F.lag("Dest").over(in_order)})
+    before = big.select(*day, (F.col("tramo") + 1).alias("tramo"), F.col("retraso_llegada").alias("retraso_previo"), F.col("Dest").alias("llegada"))
+    big = big.join(before, [*day, "tramo"], "left")
+
+    late = (F.col("llegada") == F.col("Origin")) & (F.col("retraso_previo") > threshold) & (F.col("retraso_salida") > threshold)
+    carried = F.coalesce(late.cast("int"), F.lit(0))
+    ordinary, big = ordinary.withColumn("arrastrado", carried), big.withColumn("arrastrado", carried)
+    start = F.when(F.col("arrastrado") == 0, F.col("tramo"))
+    ordinary = ordinary.withColumn("inicio", F.max(start).over(in_order))
+    sliced = big.withColumn("slice", F.floor(F.col("tramo") / hot_rows))
+    earlier = Window.partitionBy(*day).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed = sliced.groupBy(*day, "slice").agg(F.max(start).alias("last")).select(*day, "slice", F.max("last").over(earlier).alias("handed"))
+    in_slice = Window.partitionBy(*day, "slice").orderBy("tramo")
+    big = sliced.withColumn("own", F.max(start).over(in_slice)).join(handed, [*day, "slice"]).withColumn("inicio", F.coalesce("own", "handed"))
+    return ordinary.unionByName(big.select(ordinary.columns)).select(
+        *day, F.col("tramo").cast("int").alias("tramo"), "row_idx", "retraso_previo", "retraso_salida", "arrastrado",
+        F.when(F.col("arrastrado") == 1, F.col("inicio")).cast("int").alias("tramo_inicial"),
     )
-    before = big.select(*group, (F.col("tramo") + 1).alias("tramo"), F.col("ArrDelayMinutes").alias("_prev"), F.col("Dest").alias("_landed"))
-    big = big.join(before, group + ["tramo"], "left")
-    out = ordinary.unionByName(big).select(
-        F.col("Tail_Number").alias("matricula"),
-        F.col("FlightDate").alias("fecha"),
-        F.col("tramo").cast("int").alias("tramo"),
-        "row_idx",
-        "CRSDepTime",
-        F.when(F.col("_landed") == F.col("Origin"), F.col("_prev")).alias("retraso_llegada_previo"),
-        F.col("DepDelayMinutes").alias("retraso_salida"),
-        F.col("ArrDelayMinutes").alias("retraso_llegada"),
+
+
+def operations_cube(clean: DataFrame) -> DataFrame:
+    """Flights, cancellations and delays by year, carrier and origin state,
+    and by every smaller selection of these down to the grand total, in one
+    aggregation. ``nivel`` names the columns grouped by, which tells flights
+    without a state from a subtotal over all states."""
+    levels = ["anio", "aerolinea", "estado"]
+    rows = clean.where(F.col("FlightDate").isNotNull()).select(
+        F.year("FlightDate").alias("anio"), F.col("Reporting_Airline").alias("aerolinea"), F.col("OriginState").alias("estado"),
+        "Cancelled", "DepDelayMinutes", "ArrDelayMinutes",
     )
-    return out.withColumn(
-        "propagado",
-        F.coalesce(
-            (F.col("retraso_llegada_previo") > threshold) & (F.col("retraso_salida") > threshold), F.lit(False)
-        ),
+    named = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    cube = rows.cube(*levels).agg(
+        named.alias("nivel"),
+        _rows().alias("vuelos"),
+        F.count_if(F.col("Cancelled") == 1).alias("cancelados"),
+        F.count_if(F.col("DepDelayMinutes") > 15).alias("retrasados"),
+        F.avg("DepDelayMinutes").alias("retraso_salida_promedio"),
+        F.avg("ArrDelayMinutes").alias("retraso_llegada_promedio"),
     )
+    total = F.when(F.col("nivel") == "", "total").otherwise(F.col("nivel"))
+    return cube.select(total.alias("nivel"), *[c for c in cube.columns if c != "nivel"])
 
 
 def monthly_cancellation_trend(raw: DataFrame) -> DataFrame:
@@ -580,16 +606,26 @@ SELECT Year AS anio, Month AS mes, count(*) AS registros,
 FROM flight_records GROUP BY 1, 2"""
 
 TAIL_DELAY_PROPAGATION_SQL = f"""{_W.replace("flight_records", "rotation_records")}, latest AS (
-  SELECT * FROM clean QUALIFY row_number() OVER (
-    PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, CRSDepTime
-    ORDER BY src_file DESC, row_idx DESC) = 1), l AS (
-  SELECT Tail_Number AS matricula, FlightDate AS fecha,
-         CAST(row_number() OVER w AS INTEGER) AS tramo, row_idx, CRSDepTime,
-         CASE WHEN lag(Dest) OVER w = Origin THEN lag(ArrDelayMinutes) OVER w END AS retraso_llegada_previo,
-         DepDelayMinutes AS retraso_salida, ArrDelayMinutes AS retraso_llegada
-  FROM latest WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL
-  WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime NULLS FIRST, row_idx))
-SELECT *, coalesce(retraso_llegada_previo > 15 AND retraso_salida > 15, false) AS propagado FROM l"""
+  SELECT * FROM clean WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL QUALIFY row_number() OVER (
+    PARTITION BY {", ".join(LEG_KEY)} ORDER BY src_file DESC, row_idx DESC) = 1), l AS (
+  SELECT *, row_number() OVER w AS n, lag(ArrDelayMinutes) OVER w AS previo, lag(Dest) OVER w AS llegada FROM latest
+  WINDOW w AS (PARTITION BY Tail_Number, FlightDate ORDER BY CRSDepTime NULLS FIRST, row_idx)), c AS (
+  SELECT *, CAST(coalesce(llegada = Origin AND previo > 15 AND DepDelayMinutes > 15, false) AS INTEGER) AS arrastrado FROM l)
+SELECT Tail_Number AS matricula, FlightDate AS fecha, CAST(n AS INTEGER) AS tramo, row_idx, previo AS retraso_previo,
+       DepDelayMinutes AS retraso_salida, arrastrado,
+       CASE WHEN arrastrado = 1 THEN CAST(max(CASE WHEN arrastrado = 0 THEN n END) OVER (
+         PARTITION BY Tail_Number, FlightDate ORDER BY n) AS INTEGER) END AS tramo_inicial
+FROM c"""
+
+_CUBE_LEVEL = "CASE WHEN grouping({0}) = 0 THEN '{0}' END"
+OPERATIONS_CUBE_SQL = f"""{_W}, r AS (
+  SELECT CAST(year(FlightDate) AS INTEGER) AS anio, Reporting_Airline AS aerolinea, OriginState AS estado, *
+  FROM clean WHERE FlightDate IS NOT NULL)
+SELECT coalesce(nullif(concat_ws(',', {", ".join(_CUBE_LEVEL.format(c) for c in ("anio", "aerolinea", "estado"))}), ''), 'total') AS nivel,
+       anio, aerolinea, estado, count(*) AS vuelos, CAST(count_if(Cancelled = 1) AS BIGINT) AS cancelados,
+       CAST(count_if(DepDelayMinutes > 15) AS BIGINT) AS retrasados, avg(DepDelayMinutes) AS retraso_salida_promedio,
+       avg(ArrDelayMinutes) AS retraso_llegada_promedio
+FROM r GROUP BY CUBE (anio, aerolinea, estado)"""
 
 CARRIER_ONTIME_ARRIVALS_SQL = f"""{_W}
 SELECT CAST(year(FlightDate) AS INTEGER) AS anio, CAST(month(FlightDate) AS INTEGER) AS mes,

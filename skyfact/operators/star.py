@@ -8,6 +8,9 @@ small table that Spark broadcasts when its measured size allows.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,7 @@ from skyfact.functions.expressions import round_ratio
 from skyfact.functions.expressions import sql_round_ratio as _r
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL as _CLEAN
 from skyfact.operators.dimensions import (
+    AIRPORT_MEMBER_RENAMES,
     airport_members,
     carrier_pairs,
     delay_rows,
@@ -22,6 +26,7 @@ from skyfact.operators.dimensions import (
     diversion_rows,
 )
 from skyfact.operators.facts import airport_day_measures
+from skyfact.operators.keys import number_members, number_rows
 from skyfact.operators.reports import with_share_of_total
 
 
@@ -180,6 +185,37 @@ def airline_dimension_lookup_check(clean: DataFrame, carriers: DataFrame) -> Dat
     )
 
 
+def flight_dimension_keys(clean: DataFrame) -> DataFrame:
+    """For every flight of ``fact_vuelos`` the keys of its rows in the
+    dimensions: its date, carrier, origin and destination airport, cancellation
+    reason, and the diversion and delay rows made from this very flight.
+
+    The fact's own key columns repeat ``ID_Vuelo`` or natural ids, so they
+    don't join to the dimensions. Members are numbered as the dimensions number
+    them, and found by all of their attributes, NULLs equal; a destination
+    takes the first row of its airport id. Keys of diversions and delays come
+    back to their flight by its row index.
+    """
+    carrier, origin = ["Reporting_Airline", "DOT_ID_Reporting_Airline"], [c for c, _ in AIRPORT_MEMBER_RENAMES]
+    flights = clean.select("row_idx", "FlightDate", *carrier, *origin, "DestAirportID", "CancellationCode")
+    airports = number_members(clean, origin, "clave_origen").drop("first_seen")
+    codes = number_members(clean.where(F.col("CancellationCode").isNotNull()), ["CancellationCode"], "clave_cancelacion")
+    found = number_rows(flights, "ID_Vuelo", ["row_idx"])
+    for members, columns in (
+        (number_members(clean, carrier, "clave_aerolinea").drop("first_seen"), carrier),
+        (airports, origin),
+        (airports.groupBy(F.col("OriginAirportID").alias("DestAirportID")).agg(F.min("clave_origen").alias("clave_destino")), ["DestAirportID"]),
+        (codes.drop("first_seen"), ["CancellationCode"]),
+        (number_rows(diversion_rows(clean).select("row_idx"), "clave_desviacion", ["row_idx"]), ["row_idx"]),
+        (number_rows(delay_rows(clean).select("row_idx"), "clave_retraso", ["row_idx"]), ["row_idx"]),
+    ):
+        named = members.withColumnsRenamed({c: f"_{c}" for c in columns})
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+        found = found.join(named, same, "left").drop(*[f"_{c}" for c in columns])
+    keys = ["clave_aerolinea", "clave_origen", "clave_destino", "clave_cancelacion", "clave_desviacion", "clave_retraso"]
+    return found.select("ID_Vuelo", F.col("FlightDate").alias("ID_Tiempo"), *keys)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _W = f"WITH clean AS ({_CLEAN})"
@@ -261,3 +297,24 @@ AIRLINE_DIMENSION_LOOKUP_CHECK_SQL = f"""{_W},
 p AS (SELECT DISTINCT Reporting_Airline AS Codigo_IATA, DOT_ID_Reporting_Airline AS DOT_ID FROM clean)
 SELECT p.Codigo_IATA, p.DOT_ID, l.Description AS descripcion, coalesce(l.Code = p.Codigo_IATA, false) AS codigo_coincide
 FROM p LEFT JOIN carrier_lookup l ON l.DOT_ID = p.DOT_ID"""
+
+FLIGHT_DIMENSION_KEYS_SQL = f"""WITH clean AS ({_CLEAN}),
+carriers AS (SELECT Reporting_Airline AS a, DOT_ID_Reporting_Airline AS b, row_number() OVER (ORDER BY min(row_idx)) AS k
+             FROM clean GROUP BY 1, 2),
+airports AS (SELECT OriginAirportID AS a, Origin AS b, OriginCityName AS c, OriginState AS d, OriginWac AS e,
+                    row_number() OVER (ORDER BY min(row_idx)) AS k FROM clean GROUP BY 1, 2, 3, 4, 5),
+reasons AS (SELECT CancellationCode AS a, row_number() OVER (ORDER BY min(row_idx)) AS k
+            FROM clean WHERE CancellationCode IS NOT NULL GROUP BY 1),
+flags AS (SELECT *, row_number() OVER (ORDER BY row_idx) AS ID_Vuelo,
+                 Diverted = 1 AND Div1AirportID IS NOT NULL AND CRSArrTime IS NOT NULL AS diverted_row,
+                 isfinite(CarrierDelay + WeatherDelay + NASDelay + SecurityDelay + LateAircraftDelay) AS delay_row
+          FROM clean)
+SELECT ID_Vuelo, FlightDate AS ID_Tiempo,
+       (SELECT k FROM carriers WHERE a IS NOT DISTINCT FROM Reporting_Airline AND b IS NOT DISTINCT FROM DOT_ID_Reporting_Airline) AS clave_aerolinea,
+       (SELECT k FROM airports WHERE a IS NOT DISTINCT FROM OriginAirportID AND b IS NOT DISTINCT FROM Origin
+          AND c IS NOT DISTINCT FROM OriginCityName AND d IS NOT DISTINCT FROM OriginState AND e IS NOT DISTINCT FROM OriginWac) AS clave_origen,
+       (SELECT min(k) FROM airports WHERE a = DestAirportID) AS clave_destino,
+       (SELECT k FROM reasons WHERE a = CancellationCode) AS clave_cancelacion,
+       CASE WHEN diverted_row THEN count_if(diverted_row) OVER (ORDER BY row_idx) END AS clave_desviacion,
+       CASE WHEN delay_row THEN count_if(delay_row) OVER (ORDER BY row_idx) END AS clave_retraso
+FROM flags"""
