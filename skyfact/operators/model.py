@@ -53,11 +53,14 @@ def delay_model_pipeline(reg: float = 0.001, max_iter: int = 50) -> Pipeline:
 def delay_flag_model(clean: DataFrame, score_year: int = 2022) -> DataFrame:
     """Train on flights dated before ``score_year`` and return the predicted
     probability of a significant departure delay for every flight dated in
-    ``score_year``: (row_idx, prob)."""
+    ``score_year``: (row_idx, prob). Without flights to learn from or to score
+    the result is empty."""
     feats = schedule_features(clean)
     start = datetime.date(score_year, 1, 1)
     end = datetime.date(score_year + 1, 1, 1)
     train = feats.where(F.col("flight_date") < F.lit(start))
     score = feats.where((F.col("flight_date") >= F.lit(start)) & (F.col("flight_date") < F.lit(end)))
+    if train.isEmpty() or score.isEmpty():
+        return score.limit(0).select("row_idx", F.lit(0.0).alias("prob"))
     model = delay_model_pipeline().fit(train)
     return model.transform(score).select("row_idx", vector_to_array("probability")[1].alias("prob"))

@@ -99,7 +99,8 @@ def airport_hub_scores(
 ) -> DataFrame:
     """Stationary importance (PageRank) of airports in the route network,
     routes weighted by flights; airports with no departures spread their
-    score evenly over all airports. Scores sum to 1.
+    score evenly over all airports. Scores sum to 1. Without flights there are
+    no scores.
 
     Power iteration. Airports without departures send their score to a
     virtual collector node, and the collected mass is spread back with a
@@ -113,6 +114,8 @@ def airport_hub_scores(
     w = route_edges(clean)
     nodes = _cut(_nodes(w))
     n = nodes.count()
+    if not n:
+        return nodes.select(F.col("id").cast("int").alias("aeropuerto"), F.lit(0.0).alias("puntaje"))
     out = w.groupBy("src").agg(F.sum("w").alias("out"))
     sinks = nodes.join(out.select(F.col("src").alias("id")), "id", "left_anti")
     trans = _cut(

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL, clean_flights
 from skyfact.operators.facts import FACT_OPERACIONES_AEROPUERTOS_SQL, airport_day_aggregates, mean_of_mean_delays
-from skyfact.schema import CLEAN_FLIGHT_NAMES, RAW_FLIGHT_SCHEMA
+from skyfact.schema import RAW_FLIGHT_SCHEMA, known_first
 
 
 def read_flight_stream(
@@ -62,11 +62,14 @@ def stream_clean_flights(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     trigger_every: str | None = None,
+    schema: T.StructType = RAW_FLIGHT_SCHEMA,
 ) -> StreamingQuery:
-    """Clean records as they arrive and append kept rows to ``target_dir``."""
-    cleaned = clean_flights(read_flight_stream(spark, source_dir, max_files_per_trigger=max_files_per_trigger))
+    """Clean records as they arrive and append kept rows to ``target_dir``,
+    with every column of ``schema``. A stream's columns are fixed when it
+    starts; it can be restarted with more."""
+    cleaned = clean_flights(read_flight_stream(spark, source_dir, schema, max_files_per_trigger))
     w = (
-        cleaned.select(*CLEAN_FLIGHT_NAMES)
+        known_first(cleaned)
         .writeStream.format("parquet")
         .option("path", target_dir)
         .option("checkpointLocation", checkpoint)
@@ -77,7 +80,7 @@ def stream_clean_flights(
 
 def read_stream_output(spark: SparkSession, target_dir: str) -> DataFrame:
     """Rows committed by ``stream_clean_flights`` (the file sink's log is honoured)."""
-    return spark.read.parquet(target_dir).select(*CLEAN_FLIGHT_NAMES)
+    return known_first(spark.read.option("mergeSchema", "true").parquet(target_dir))
 
 
 _SNAPSHOTS = "_snapshots"
