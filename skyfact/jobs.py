@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfact.operators import cleaning, dimensions, estimates, facts, model, network, quality, reports, star
+from skyfact.operators import cleaning, dimensions, estimates, facts, model, network, quality, repairs, reports, star
 from skyfact.plans import incremental, refresh, warehouse
+from skyfact.schema import known_first
 from skyfact.session import fresh_work_path
 from skyfact.sources.parquet import first_rows, read_written_table, write_table
 from skyfact.sources.tables import airport_lookup, carrier_lookup, flight_records, rotation_records
@@ -152,6 +153,14 @@ def tail_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.tail_delay_propagation(incremental.latest_by_key(clean, reports.LEG_KEY))
 
 
+def carrier_delay_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.carrier_delay_like_for_like(cleaned(spark, data_dir))
+
+
+def rebook_cancelled_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.rebook_cancelled_flights(flight_records(spark, data_dir))
+
+
 def operations_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.operations_cube(cleaned(spark, data_dir))
 
@@ -311,6 +320,14 @@ def clean_flights(spark: SparkSession, data_dir: str, target: str | None = None)
     return warehouse.clean_and_write(flight_records(spark, data_dir), target or fresh_work_path(spark, "clean_flights"))
 
 
+def repair_flight_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Repair raw records from the lookups, clean them, write the table, and
+    return it read back."""
+    repaired = repairs.repair_flight_records(flight_records(spark, data_dir), airport_lookup(spark, data_dir), carrier_lookup(spark, data_dir))
+    clean = warehouse.clean_and_write(repaired, target or fresh_work_path(spark, "repaired_flights"))
+    return known_first(clean, [c for c in clean.columns if c != "reparadas"])
+
+
 def clean_stage_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage cleaned flights as gzip CSV part files and read the stage back."""
     return warehouse.stage_round_trip(cleaned(spark, data_dir), target or fresh_work_path(spark, "clean_stage"))

@@ -17,6 +17,7 @@ from skyfact.functions.expressions import (
     cancellation_reason,
     clock_hour,
     iso_weekday,
+    parse_flight_date,
     round_ratio,
     sum_or_zero,
 )
@@ -441,6 +442,49 @@ def operations_cube(clean: DataFrame) -> DataFrame:
     return cube.select(total.alias("nivel"), *[c for c in cube.columns if c != "nivel"])
 
 
+def carrier_delay_like_for_like(clean: DataFrame) -> DataFrame:
+    """Each carrier's mean departure delay beside the mean that all carriers
+    have at its airports and scheduled hours, and the ratio of the two. Above
+    1, the carrier is later than where and when it flies explains.
+
+    Flights are summed once per carrier, airport and hour; what all carriers
+    have there is a window over these few rows.
+    """
+    hour = F.floor(F.col("CRSDepTime") / 100)
+    groups = clean.where(F.col("CRSDepTime").isNotNull()).groupBy(F.col("Reporting_Airline").alias("aerolinea"), "OriginAirportID", hour.alias("hour"))
+    cells = groups.agg(_rows().alias("n"), F.sum("DepDelayMinutes").alias("late"))
+    everyone = Window.partitionBy("OriginAirportID", "hour")
+    cells = cells.withColumn("expected", F.col("n") * F.sum("late").over(everyone) / F.sum("n").over(everyone))
+    sums = cells.groupBy("aerolinea").agg(F.sum("n").alias("vuelos"), F.sum("late").alias("late"), F.sum("expected").alias("expected"))
+    return sums.select(
+        "aerolinea", "vuelos", (F.col("late") / F.col("vuelos")).alias("retraso_observado"), (F.col("expected") / F.col("vuelos")).alias("retraso_esperado"),
+        F.when(F.col("expected") != 0, F.col("late") / F.col("expected")).alias("indice"),
+    )
+
+
+def rebook_cancelled_flights(raw: DataFrame) -> DataFrame:
+    """For every cancelled flight the next one on its route, by any carrier,
+    that was neither cancelled nor diverted, and the minutes until it leaves.
+
+    The records of a route are first reduced to one row per scheduled minute.
+    So the window that looks ahead sorts at most the minutes of the calendar,
+    however busy the route, and the cancelled flights find theirs by a join.
+    """
+    route = ["OriginAirportID", "DestAirportID"]
+    day = F.unix_date(parse_flight_date("FlightDate")).cast("long")
+    departure = day * 1440 + F.floor(F.col("CRSDepTime") / 100) * 60 + F.col("CRSDepTime") % 100
+    flights = raw.select("row_idx", *route, "Reporting_Airline", "Cancelled", "Diverted", departure.alias("departure"))
+    record = F.struct("row_idx", "Reporting_Airline", "departure")
+    flown = F.when((F.col("Cancelled") == 0) & (F.col("Diverted") == 0), record)
+    minutes = flights.where("departure IS NOT NULL").groupBy(*route, "departure").agg(F.min(flown).alias("flown"))
+    later = Window.partitionBy(*route).orderBy(F.desc("departure")).rowsBetween(Window.unboundedPreceding, -1)
+    following = minutes.select(*route, "departure", F.last("flown", ignorenulls=True).over(later).alias("next"))
+    return flights.where(F.col("Cancelled") == 1).join(following, [*route, "departure"], "left").select(
+        "row_idx", F.col("next.row_idx").alias("row_idx_siguiente"), F.col("next.Reporting_Airline").alias("aerolinea_siguiente"),
+        (F.col("next.departure") - F.col("departure")).alias("espera_minutos"),
+    )
+
+
 def monthly_cancellation_trend(raw: DataFrame) -> DataFrame:
     """Per calendar month of the raw records (Year, Month columns): records,
     cancellations and their share, diversions; before any cleaning."""
@@ -617,6 +661,23 @@ SELECT Tail_Number AS matricula, FlightDate AS fecha, CAST(n AS INTEGER) AS tram
          PARTITION BY Tail_Number, FlightDate ORDER BY n) AS INTEGER) END AS tramo_inicial
 FROM c"""
 
+CARRIER_DELAY_LIKE_FOR_LIKE_SQL = f"""{_W}, e AS (
+  SELECT Reporting_Airline AS aerolinea, DepDelayMinutes AS d,
+         avg(DepDelayMinutes) OVER (PARTITION BY OriginAirportID, floor(CRSDepTime / 100)) AS x
+  FROM clean WHERE CRSDepTime IS NOT NULL)
+SELECT aerolinea, count(*) AS vuelos, avg(d) AS retraso_observado, avg(x) AS retraso_esperado, avg(d) / nullif(avg(x), 0) AS indice
+FROM e GROUP BY 1"""
+
+REBOOK_CANCELLED_FLIGHTS_SQL = """WITH f AS (
+  SELECT *, datediff('day', DATE '1970-01-01', CASE WHEN regexp_full_match(FlightDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(FlightDate, '%Y-%m-%d') AS DATE) END) * 1440 + CRSDepTime // 100 * 60 + CRSDepTime % 100 AS t
+  FROM flight_records), g AS (
+  SELECT OriginAirportID AS o, DestAirportID AS d, t, min(row_idx) AS r, arg_min(coalesce(Reporting_Airline, '?'), row_idx) AS a
+  FROM f WHERE Cancelled = 0 AND Diverted = 0 AND t IS NOT NULL GROUP BY 1, 2, 3)
+SELECT row_idx, r AS row_idx_siguiente, nullif(a, '?') AS aerolinea_siguiente, CAST(g.t - f.t AS BIGINT) AS espera_minutos
+FROM f ASOF LEFT JOIN g ON f.OriginAirportID = g.o AND f.DestAirportID = g.d AND f.t < g.t
+WHERE Cancelled = 1"""
+
 _CUBE_LEVEL = "CASE WHEN grouping({0}) = 0 THEN '{0}' END"
 OPERATIONS_CUBE_SQL = f"""{_W}, r AS (
   SELECT CAST(year(FlightDate) AS INTEGER) AS anio, Reporting_Airline AS aerolinea, OriginState AS estado, *

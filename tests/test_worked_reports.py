@@ -73,6 +73,27 @@ def test_operations_cube(spark):
     assert got["aerolinea,estado", None, "XX", "TX"] == (1, 0, 1, 16.0, 10.0)
 
 
+def test_carrier_delay_like_for_like(spark):
+    """YY flies only at the late hour, where both carriers are equally late."""
+    flights = [("XX", 1, 905, 0.0), ("XX", 1, 1700, 30.0), ("YY", 1, 1759, 30.0), ("YY", 2, 900, 0.0), ("YY", 1, None, 99.0)]
+    clean = spark.createDataFrame(flights, "Reporting_Airline string, OriginAirportID int, CRSDepTime int, DepDelayMinutes double")
+    assert rows(reports.carrier_delay_like_for_like(clean)) == [("XX", 2, 15.0, 15.0, 1.0), ("YY", 2, 15.0, 15.0, 1.0)]
+
+
+def test_rebook_cancelled_flights(spark):
+    """The next flight that really flew, over midnight, of two at one time the
+    first record; none at the same minute, on another route or without a date."""
+    flights = [
+        (1, "2021-01-31", 2300, 1, 0, 9, "XX"), (2, "2021-01-31", 2300, 0, 0, 9, "XX"), (3, "2021-01-31", 2330, 0, 1, 9, "XX"),
+        (5, "2021-02-01", 15, 0, 0, 9, "YY"), (4, "2021-02-01", 15, 0, 0, 9, None), (6, "2021-01-31", 2310, 0, 0, 8, "XX"),
+        (7, "2021-02-02", 15, 1, 0, 9, "XX"), (8, "someday", 15, 1, 0, 9, "XX"), (9, "2021-01-31", None, 1, 0, 9, "XX"),
+    ]
+    names = "row_idx long, FlightDate string, CRSDepTime int, Cancelled int, Diverted int, DestAirportID int, Reporting_Airline string"
+    raw = spark.createDataFrame(flights, names).selectExpr("*", "1 AS OriginAirportID")
+    nothing = (None, None, None)
+    assert rows(reports.rebook_cancelled_flights(raw)) == [(1, 4, None, 75), (7, *nothing), (8, *nothing), (9, *nothing)]
+
+
 def test_no_flights(spark):
     none = clean_flights(spark.createDataFrame([], RAW_FLIGHT_SCHEMA))
     assert network.airport_hub_scores(none).count() == model.delay_flag_model(none).count() == 0
