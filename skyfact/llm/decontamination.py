@@ -1,7 +1,7 @@
 """Finds passages of a benchmark in documents, edited copies included.
 
-Windows start at words that their own neighbourhood selects, so a passage and
-its copy start theirs at the same words. A random walk through a window
+Windows start at every word of a passage, and in documents at words that their
+own neighbourhood selects, so a copy of a few words has one too. A random walk through a window
 repeats or skips characters in a way that depends on the characters alone;
 after an insertion or deletion two walks soon fall into step again, so windows
 at a small edit distance become strings at a small Hamming distance. Samples
@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 from skyfact.llm.common import text_slices
 from skyfact.sources.tables import read_table
 
-# One window starts in every run of this many words, at the word of least hash.
-ANCHOR_RUN = 6
-# Steps of a walk, the characters it must find ahead, and sampled positions.
+# In documents one window starts in every run of this many words, at the word of
+# least hash.
+ANCHOR_RUN = 4
+# Steps of a walk through a window, about two per character, for passages of
+# normal length and for those of fewer than so many bytes; sampled positions.
 STEPS = 48
-WINDOW = 24
+SHORT = 80
+SHORT_STEPS = 30
 SAMPLED = 8
 WALKS = 2
 # Share of positions at which the walks of a passage and its copy agree when
@@ -75,6 +78,10 @@ def edits_within(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def _word_starts(joined: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(joined[:-PASSAGE_STEPS] == 32) + 1
+
+
 class PassageIndex:
     """Hashed samples of the walks of a block of benchmark passages."""
 
@@ -85,22 +92,29 @@ class PassageIndex:
         rng = np.random.default_rng(11)
         self.moves = rng.integers(0, 2, (WALKS, PASSAGE_STEPS, 256)).astype(np.int64)
         repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED) / WALKS)
-        self.samples = [[np.sort(rng.choice(STEPS, SAMPLED, False)) for _ in range(repeats)] for _ in range(WALKS)]
+        short = np.array([len(t) < SHORT for t in self.texts], bool)
+        # Windows fit the passages: short ones need samples of their own.
+        kinds = [(steps, kind) for steps, kind in ((STEPS, ~short), (SHORT_STEPS, short)) if kind.any()]
+        self.samples = [[(np.sort(rng.choice(steps, SAMPLED, False)), kind) for steps, kind in kinds for _ in range(repeats)] for _ in range(WALKS)]
         joined, starts = self._join(self.texts)
-        anchors = self._anchors(joined)
+        anchors = _word_starts(joined)[: None if items else 0]
         owner = np.searchsorted(starts, anchors, "right") - 1
         lengths = np.array([len(t) for t in self.texts], np.int64)
-        ahead = starts[owner] + lengths[owner] - anchors if len(self.texts) else anchors
-        anchors, owner = anchors[ahead >= WINDOW], owner[ahead >= WINDOW]
+        ahead = starts[owner] + lengths[owner] - anchors
+        fits = ahead >= np.where(short[owner], SHORT_STEPS, STEPS) // 2
+        anchors, owner = anchors[fits], owner[fits]
         self.owner, self.offset = owner, anchors - starts[owner]
         self.ends = starts[owner] + lengths[owner]
         self.anchors, self.joined = anchors, joined
         self.tables = []
-        for keys in self._keys(joined, anchors):
-            order = np.argsort(keys, kind="stable")
+        kinds = [kind for samples in self.samples for _, kind in samples]
+        for kind, keys in zip(kinds, self._keys(joined, anchors)):
+            order = np.flatnonzero(kind[owner])
+            order = order[np.argsort(keys[order], kind="stable")]
+            keys = keys[order]
             taken = np.zeros(2**20, bool)
             taken[self._slot(keys)] = True
-            self.tables.append((taken, keys[order], order))
+            self.tables.append((taken, keys, order))
 
     @staticmethod
     def _join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +127,7 @@ class PassageIndex:
     def _anchors(joined: np.ndarray) -> np.ndarray:
         """Word starts whose next eight bytes have the least hash among some
         ``ANCHOR_RUN`` consecutive words."""
-        words = np.flatnonzero(joined[: -PASSAGE_STEPS] == 32) + 1
+        words = _word_starts(joined)
         ahead = np.ndarray(len(joined) - 7, "<u8", joined.tobytes(), strides=(1,))
         hashes = ahead[words] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
         if len(words) < ANCHOR_RUN:
@@ -149,7 +163,7 @@ class PassageIndex:
         """For every walk and sample, one 64-bit key per anchor."""
         for number, samples in enumerate(self.samples):
             walk = [seen for _, seen in self._walk(number, joined, anchors, STEPS)]
-            for sample in samples:
+            for sample, _ in samples:
                 key = np.zeros((len(anchors), 8), np.uint8)
                 for column, step in enumerate(sample):
                     key[:, column] = walk[step]

@@ -47,7 +47,14 @@ ASIDE_NAMES = set(
 )
 # Long text in these is still no article.
 DISCUSSIONS = {"comment", "comments", "reply", "replies", "discussion"}
-CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "tr"}}
+# Elements beyond which a start tag ends nothing.
+SCOPES = CONTAINERS | {"ul", "ol", "dl"}
+# Open elements that a start tag ends.
+ENDED_BY = {tag: ["p"] for tag in BLOCKS} | {"li": ["p", "li"], "dt": ["p", "dt", "dd"], "dd": ["p", "dt", "dd"], "tr": ["p", "td", "tr"], "td": ["td"]}
+# Titles give these their ids, so only classes tell what they are.
+TITLED = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "section"}
+# Classes and roles, as a whole, of what is no part of the article around it.
+INNER_ASIDES = set("ad ads advert advertisement sponsored promo newsletter subscribe share sharing social cookie cookies consent popup modal comments replies".split())
 # Share of a page's running text that its main container must hold.
 MOST_TEXT = 0.7
 
@@ -56,128 +63,173 @@ def _values(pattern: re.Pattern, attributes: str) -> list[str]:
     return [word for found in pattern.findall(attributes) for word in "".join(found).lower().split()]
 
 
-def _named_aside(tag: str, attributes: str) -> bool:
+def _named_aside(tag: str, attributes: str, in_article: bool) -> bool:
     if "=" not in attributes or tag in ("html", "body", "main", "article"):
         return False
-    return any(part in ASIDE_NAMES for name in _values(NAMES, attributes) for part in re.split(r"[-_\d]+", name))
+    if in_article:
+        return not INNER_ASIDES.isdisjoint(_values(CLASS, attributes))
+    return any(part in ASIDE_NAMES for name in _values(CLASS if tag in TITLED else NAMES, attributes) for part in re.split(r"[-_\d]+", name))
 
 
-def text_blocks(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """The blocks of text outside asides, in order, each with its containers
-    (outermost first; tag and classes without numbers, and the element's
-    number after a space).
+class Layout:
+    """The containers of a page and its blocks of text, in order.
 
-    An element that is an aside by name only, such as "has-sidebar", may wrap the
-    page. It counts as a wrapper if no article is outside such elements, and it
-    holds most of the text or an article longer than all text outside.
+    Containers and asides by name are trees: lists in which each entry has the
+    number of the one around it. Entry 0 stands for the page. So a page with
+    thousands of unclosed elements takes time and memory in proportion.
     """
-    blocks = list(_all_blocks(html))
-    kept = [(containers, text) for containers, asides, text in blocks if not asides]
-    if len(kept) == len(blocks) or any(c.startswith(ARTICLES) for containers, _ in kept for c in containers):
-        return kept
-    outside, total = sum(len(text) for _, text in kept), sum(len(text) for *_, text in blocks)
-    held: Counter = Counter()
-    articles: Counter = Counter()
-    for containers, asides, text in blocks:
-        inner = max((int(c.rpartition(" ")[2]) for c in containers if c.startswith(ARTICLES)), default=0)
-        for number in asides:
-            held[number] += len(text)
-            articles[number] += len(text) * (inner > abs(number))
-    wrappers = {n for n in held if n > 0 and (held[n] >= MOST_TEXT * total or articles[n] > outside)}
-    return [(containers, text) for containers, asides, text in blocks if wrappers.issuperset(asides)]
-
-
-def _all_blocks(html: str) -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
-    """All blocks of text outside elements that are asides by their tag, each
-    with its containers and the numbers of the asides by name around it, those
-    of discussions negative."""
-    open_tags: list[tuple[str, tuple[int, ...] | None, str]] = []
-    parts: list[str] = []
-    place, opened = 0, 0
-
-    def block() -> Iterator[tuple[tuple[str, ...], tuple[int, ...], str]]:
-        text = " ".join(unescape("".join(parts)).split())
-        parts.clear()
-        if text:
-            yield tuple(path for _, _, path in open_tags if path), (open_tags[-1][1] or ()) if open_tags else (), text
-
-    for markup in MARKUP.finditer(html):
-        if place < markup.start() and not (open_tags and open_tags[-1][1] is None):
-            parts.append(html[place : markup.start()])
-        place = markup.end()
-        tag = (markup["tag"] or "").lower()
-        if tag == "br" or tag == "td":
-            parts.append(" ")
-        if tag in BLOCKS or tag in ASIDES:
-            yield from block()
-        if not tag or tag in VOID:
-            continue
-        if markup["end"]:
-            for depth in range(len(open_tags) - 1, -1, -1):
-                if open_tags[depth][0] == tag:
-                    del open_tags[depth:]
-                    break
-            continue
-        for depth in range(len(open_tags) - 1, -1, -1):
-            earlier = open_tags[depth][0]
-            if tag in CLOSED_BY_NEXT.get(earlier, ()):
-                del open_tags[depth:]
-                break
-            if earlier in CONTAINERS or earlier in ("ul", "ol", "dl"):
-                break
-        path = ""
-        opened += 1
-        if tag in CONTAINERS:
-            classes = (re.sub(r"\d+", "", c) for c in _values(CLASS, markup["attributes"]))
-            path = ".".join([tag, *classes]) + f" {opened}"
-        asides = open_tags[-1][1] if open_tags else ()
-        if tag in ASIDES:
-            asides = None
-        elif asides is not None and _named_aside(tag, markup["attributes"]):
-            asides += (-opened if DISCUSSIONS.intersection(_values(NAMES, markup["attributes"])) else opened,)
-        open_tags.append((tag, asides, path))
-    if not (open_tags and open_tags[-1][1] is None):
-        parts.append(html[place:])
-    yield from block()
-
-
-def _path(containers: tuple[str, ...]) -> str:
-    return " ".join(name.rpartition(" ")[0] for name in containers)
+
+    def __init__(self, html: str):
+        self.containers = [(0, "")]
+        self.article = [0]  # innermost article or main element, itself included
+        self.aside_at = [0]
+        self.asides = [(0, False)]  # with whether it holds a discussion
+        self.blocks: list[tuple[int, int, str]] = []  # container, aside, text
+        self._read(html)
+        self.blocks = self._kept()
+
+    def _read(self, html: str) -> None:
+        # Tag, container and aside of each open element; None within an element
+        # that is an aside by its tag.
+        open_tags: list[tuple[str, int, int | None]] = [("", 0, 0)]
+        count: Counter = Counter()
+        parts: list[str] = []
+        place = 0
+
+        def block() -> None:
+            text = " ".join(unescape("".join(parts)).split())
+            parts.clear()
+            if text:
+                self.blocks.append((open_tags[-1][1], open_tags[-1][2] or 0, text))
+
+        def close(tags: list[str], within: set[str] | None) -> None:
+            """End the innermost open element of ``tags``, but none around an
+            element of ``within``."""
+            if any(count[tag] for tag in tags):
+                for depth in range(len(open_tags) - 1, 0, -1):
+                    if open_tags[depth][0] in tags:
+                        count.subtract(tag for tag, *_ in open_tags[depth:])
+                        del open_tags[depth:]
+                        return
+                    if within and open_tags[depth][0] in within:
+                        return
+
+        for markup in MARKUP.finditer(html):
+            if place < markup.start() and open_tags[-1][2] is not None:
+                parts.append(html[place : markup.start()])
+            place = markup.end()
+            tag = (markup["tag"] or "").lower()
+            if tag in ("br", "td", "th"):
+                parts.append(" ")
+            if tag in BLOCKS or tag in ASIDES:
+                block()
+            if not tag or tag in VOID:
+                continue
+            if markup["end"]:
+                close([tag], None)
+                continue
+            if tag in ENDED_BY:
+                close(ENDED_BY[tag], SCOPES - set(ENDED_BY[tag]))
+            _, container, aside = open_tags[-1]
+            in_article = self.article[container] > 0
+            # An article's own header has its title.
+            if tag in ASIDES and not (tag == "header" and in_article):
+                aside = None
+            elif aside is not None and tag not in ASIDES and _named_aside(tag, markup["attributes"], in_article):
+                self.asides.append((aside, not DISCUSSIONS.isdisjoint(_values(NAMES, markup["attributes"]))))
+                aside = len(self.asides) - 1
+            if tag in CONTAINERS:
+                classes = (re.sub(r"\d+", "", c) for c in _values(CLASS, markup["attributes"]))
+                self.containers.append((container, ".".join([tag, *classes])))
+                self.article.append(len(self.containers) - 1 if tag in ARTICLES else self.article[container])
+                self.aside_at.append(aside or 0)
+                container = len(self.containers) - 1
+            open_tags.append((tag, container, aside))
+            count[tag] += 1
+        if open_tags[-1][2] is not None:
+            parts.append(html[place:])
+        block()
+
+    def _kept(self) -> list[tuple[int, int, str]]:
+        """The blocks outside asides. An element that is an aside by name only,
+        such as "has-sidebar", may wrap the page. It counts as a wrapper if no
+        article is outside such elements, and it holds most of the text or an
+        article longer than all text outside."""
+        kept = [b for b in self.blocks if not b[1]]
+        if len(kept) == len(self.blocks) or any(self.article[container] for container, *_ in kept):
+            return kept
+        outside, total = (sum(len(text) for *_, text in blocks) for blocks in (kept, self.blocks))
+        held, articles = [0] * len(self.asides), [0] * len(self.asides)
+        for container, aside, text in self.blocks:
+            held[aside] += len(text)
+            articles[self.aside_at[self.article[container]]] += len(text)
+        for number in range(len(self.asides) - 1, 0, -1):
+            around = self.asides[number][0]
+            held[around] += held[number]
+            articles[around] += articles[number]
+        wraps = [True]
+        for number, (around, discussion) in enumerate(self.asides[1:], 1):
+            wraps.append(wraps[around] and not discussion and (held[number] >= MOST_TEXT * total or articles[number] > outside))
+        return [b for b in self.blocks if wraps[b[1]]]
+
+    def path_to(self, container: int) -> list[int]:
+        """The containers around ``container``, outermost first, and itself."""
+        path = []
+        while container:
+            path.append(container)
+            container = self.containers[container][0]
+        return path[::-1]
+
+    def names(self, path: list[int]) -> str:
+        return " ".join(self.containers[c][1] for c in path)
+
+    def main_path(self) -> str | None:
+        """The path of the container of the page's article, or None without
+        text: an article or main element with any text, or else the outermost
+        element in the body around the innermost container with most of the
+        running text, so that headings, leads and further sections stay."""
+        if not self.blocks:
+            return None
+        sizes, depth = [0] * len(self.containers), [0] * len(self.containers)
+        for container, _, text in self.blocks:
+            sizes[container] += len(text)
+        for number in range(len(self.containers) - 1, 0, -1):
+            sizes[self.containers[number][0]] += sizes[number]
+        for number, (around, _) in enumerate(self.containers[1:], 1):
+            depth[number] = depth[around] + 1
+        by_size = lambda c: (sizes[c], depth[c])
+        named = [c for c in range(1, len(sizes)) if sizes[c] and self.article[c] == c]
+        if named:
+            return self.names(self.path_to(max(named, key=by_size)))
+        inner = max((c for c in range(len(sizes)) if sizes[c] >= MOST_TEXT * sizes[0]), key=depth.__getitem__)
+        path = self.path_to(inner)
+        page = sum(self.containers[c][1].startswith(("html", "body")) for c in path)
+        # Text directly in the body, such as a heading, is the article's too.
+        direct = (path[page - 1] if page else 0) in {container for container, *_ in self.blocks}
+        return self.names(path[:page] if direct else path[: page + 1])
+
+    def text_at(self, path: str) -> list[str]:
+        """The blocks in all containers at ``path``."""
+        wanted = path.split()
+        # How much of the path each container and those around it spell out;
+        # -1 once they differ.
+        spelt = [0]
+        for around, name in self.containers[1:]:
+            done = spelt[around]
+            spelt.append(done if done in (-1, len(wanted)) else done + 1 if name == wanted[done] else -1)
+        return [text for container, _, text in self.blocks if spelt[container] == len(wanted)]
 
 
 def main_path(html: str) -> str | None:
-    """The path of the container of a page's article, or None for a page without
-    text: an article or main element with any text, or else the outermost element
-    in the body around the innermost container with most of the running text, so
-    that headings, leads and further sections stay."""
-    sizes: dict[tuple[str, ...], int] = {}
-    total, direct = 0, set()
-    for containers, text in text_blocks(html):
-        total += len(text)
-        direct.add(containers)
-        for depth in range(len(containers) + 1):
-            sizes[containers[:depth]] = sizes.get(containers[:depth], 0) + len(text)
-    if not total:
-        return None
-    named = [c for c in sizes if c and c[-1].startswith(ARTICLES)]
-    wanted = [c for c, size in sizes.items() if size >= MOST_TEXT * total]
-    if named:
-        return _path(max(named, key=lambda c: (sizes[c], len(c))))
-    inner = max(wanted, key=len)
-    page = sum(c.startswith(("html", "body")) for c in inner)
-    # Text directly in the body, such as a heading, is the article's too.
-    return _path(inner[:page] if inner[:page] in direct else inner[: page + 1])
+    return Layout(html).main_path()
 
 
 def extract_text(html: str, path: str | None) -> str:
     """Text of all containers at ``path``, or of the page's own main container
     if it has none there. One line per block."""
-    blocks = [(f"{_path(containers)} ", text) for containers, text in text_blocks(html)]
-    found = [text for own, text in blocks if path is not None and own.startswith(f"{path} ".lstrip())]
-    if not found and blocks:
-        own_path = f"{main_path(html)} ".lstrip()
-        found = [text for own, text in blocks if own.startswith(own_path)]
-    return "\n".join(found)
+    layout = Layout(html)
+    found = [] if path is None else layout.text_at(path)
+    return "\n".join(found or (layout.text_at(layout.main_path()) if layout.blocks else []))
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -185,7 +237,8 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     ``n_chars``.
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and comments. Character references are decoded, white space
+    scripts, styles and comments. Inside an article only what is plainly no part
+    of it is left out, never a heading or section for its id. Character references are decoded, white space
     in a block becomes one space, and blocks are joined by a line break. A
     missing or empty page gives an empty text. A page without a URL takes no
     part in a vote and is extracted by its own layout; rows may repeat.

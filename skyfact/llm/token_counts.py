@@ -8,6 +8,7 @@ lengths gives every token's span, which is joined to the spans of the sections.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +16,32 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from skyfact.llm.byte_bpe import SPLIT, load_ranks
+from skyfact.llm.byte_bpe import SPLIT, WHITE, load_ranks
 from skyfact.llm.common import text_slices
 from skyfact.sources.tables import read_table
 
 
+# The library can't split very long white space. All of it but its last
+# character, which goes with the word after it, is one piece.
+LONG_SPACE = re.compile(f"[{WHITE}]{{100000,}}")
+
+
+class Tokenizer:
+    """The public library's encoding of whole texts."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.texts = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        tokens, start = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            tokens += self.texts.encode_ordinary(text[start : space.start()]) + self.pieces.encode_ordinary(text[space.start() : end])
+            start = end
+        return tokens + self.texts.encode_ordinary(text[start:])
+
+
 def section_token_counts(
     docs: DataFrame, ranks_path: str | None = None, id_col: str = "doc_id", text_col: str = "text", separator: str = "\n"
 ) -> DataFrame:
@@ -38,17 +60,17 @@ def section_token_counts(
     ranks = load_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def sections(tokenizer: tiktoken.Encoding, sizes: np.ndarray, text: str) -> tuple[int, list[int], np.ndarray]:
+    def sections(tokenizer: Tokenizer, sizes: np.ndarray, text: str) -> tuple[int, list[int], np.ndarray]:
         parts = text.split(separator)
         parts[:-1] = [p + separator for p in parts[:-1]]
-        spans = sizes[tokenizer.encode_ordinary(text)]
+        spans = sizes[tokenizer.encode(text)]
         token_starts = np.cumsum(spans) - spans
         starts = np.cumsum([0] + [len(p.encode()) for p in parts[:-1]])
         found = np.bincount(np.searchsorted(starts, token_starts, "right") - 1, minlength=len(parts))
         return len(spans), [len(p) for p in parts], found
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tiktoken.Encoding("sections", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={})
+        tokenizer = Tokenizer(shared.value)
         sizes = np.zeros(max(shared.value.values()) + 1, np.int64)
         for token, rank in shared.value.items():
             sizes[rank] = len(token)

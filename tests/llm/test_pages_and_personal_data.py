@@ -3,8 +3,11 @@ All names and numbers are made up for the tests."""
 
 import hashlib
 import re
+import time
 from html import unescape
 
+import pytest
+
 from skyfact.llm import personal_data
 from skyfact.llm.html_extraction import extract_text, main_path, page_main_texts, page_texts
 from tests.conftest import data_root
@@ -41,6 +44,28 @@ def test_heading_and_lead_beside_the_longest_part_stay():
     assert extract_text(page, main_path(page)) == f"Title\n{text.strip()}"
 
 
+def test_article_keeps_its_title_and_sections():
+    inner = (
+        "<header class=entry-header><h1>Title</h1></header><h2 id=related-work>Related</h2><p>One</p><section id=search><p>Two</section>"
+        "<table><tr><th>Name</th><th>Age</th></tr><tr><td>Al</td><td>9</td></tr></table><div class=ad>Buy</div><footer>Tags</footer>"
+    )
+    want = "Title\nRelated\nOne\nTwo\nName Age\nAl 9"
+    for page in (f"<body><header>Site</header><article>{inner}</article>", f"<body><nav>Menu</nav><div><main>{inner}</main></div>"):
+        assert extract_text(page, main_path(page)) == want
+    page = "<body><div class=post><h2 id=search>Find</h2><p>" + "Text. " * 30 + "</p></div><div id=search>Search</div>"
+    assert extract_text(page, main_path(page)).startswith("Find\nText.") and "Search" not in extract_text(page, main_path(page))
+
+
+@pytest.mark.parametrize("tag", ["<div>x", "<div class=sidebar>x", "<b>x</i>", "<b><p>x", "<ul><li>x", "<article><div class=ad>x"])
+def test_time_grows_with_unclosed_elements(tag):
+    def seconds(n):
+        start = time.process_time()
+        extract_text(tag * n, main_path(tag * n))
+        return time.process_time() - start
+
+    assert seconds(20_000) < 10 * max(seconds(5_000), 0.1)
+
+
 def test_given_pages(spark):
     folder = f"{data_root()}/sf0.01"
     got = {r.page_id: r for r in page_main_texts(spark, folder).collect()}
@@ -69,6 +94,12 @@ def luhn(digits):
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
 def plain_search(text):
     digits = lambda s: re.sub("[^0-9]", "", s)
     valid = {
@@ -79,7 +110,7 @@ def plain_search(text):
     }
     return [
         f"{kind}:{m.start()}:{m.end()}"
-        for kind, (pattern, *_) in personal_data.KINDS.items()
+        for kind, pattern in PATTERNS.items()
         for m in re.finditer(pattern, text)
         if valid[kind](m.group())
     ]
@@ -88,6 +119,7 @@ def plain_search(text):
 ODD = [
     None, "", "é🙂 a.b@c.de, x@y @z a@b.c.d@e.f", "1.2.3.4.5.6.7.8 256.1.1.1 000255.1.1.1 1.2.3.99999999999999999999999",
     "4111 1111-1111 1111 4111111111111112 0000000000000", "+1 (555) 010-9999 +12 +1.2.3.4.5.6.7.8.9 ++49 30 123456-", "4111111111111111 " * 2000,
+    "a@b.c_d@e.f a@b.c.+x@y.z-@q.r@@s.t@u.v.w", "1.2.3.4.5.6.7.8.9.10.11 1.2.3.45.6.7.8..9.9.9.9",
 ]
 
 
@@ -106,6 +138,16 @@ def test_strict_patterns(spark, monkeypatch):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_very_long_runs(spark):
+    """A made-up embedded image, digits and dots with an address at the end."""
+    texts = ["x1+" * 300_000 + " @ a@b.cd", "7" * 900_000 + " 1.2.3.4", "1.1" * 3_000 + "@", "." * 900_000 + "@"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    start = time.time()
+    got = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert [s.start for s in got[0].email] == [900_003] and [s.start for s in got[1].ip] == [900_001]
+    assert time.time() - start < 120
+
+
 def test_trees_learn_from_a_small_table(spark, monkeypatch):
     fitted = []
 

@@ -6,7 +6,7 @@ import os
 import pytest
 import tiktoken
 
-from skyfact.llm import warc
+from skyfact.llm import token_counts, warc
 from skyfact.llm.byte_bpe import SPLIT, load_ranks
 from skyfact.llm.token_counts import section_token_counts
 from tests.compare import assert_same_rows, duck
@@ -60,3 +60,12 @@ def test_section_tokens_add_up(spark):
                 at += len(tokenizer.decode_single_token_bytes(token))
             assert list(r.section_tokens) == [spans.count(i) for i in range(len(r.section_chars))]
     assert section_token_counts(docs.limit(0)).count() == 0
+
+
+def test_very_long_white_space():
+    """Cut at long white space, texts have the same tokens as without a cut."""
+    ranks = load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokenizer = token_counts.Tokenizer(ranks)
+    for text in ("a" + " " * 150_000 + "b  c", "\n \t" * 50_000 + "\nx", " " * 120_000, "x" + "\u3000" * 110_000 + "\n\n" + "é"):
+        assert tokenizer.encode(text) == tokenizer.texts.encode_ordinary(text)
+    assert sum(map(len, map(tokenizer.texts.decode, [tokenizer.encode("a" + " " * 1_500_000 + "b")]))) == 1_500_002
