@@ -5,13 +5,16 @@ distinct fingerprints by their Hamming distance from chosen points. By the
 triangle inequality two fingerprints that lie at most ``radius`` bits apart
 differ by no more than ``radius`` in their distance from any point, so copying
 the narrow band just outside a split into the inner part brings every close
-pair together in some shard. Each shard is then searched exactly.
+pair together in some shard. A first tree deals all fingerprints; shards that
+are still large are split again by trees of their own, each grown and applied in
+the task that streams the shard. Small shards are then searched exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -28,9 +31,13 @@ from skyfact.sources.tables import read_table
 # compared in full.
 TRIED_POINTS = 8
 FULL_COMPARE = 1024
-# Fingerprints aimed at in one shard, and the most shards that are made.
+# Fingerprints aimed at in one shard, the size above which a shard is split
+# again, and the most shards that one tree makes.
 SHARD_SIZE = 4096
+LARGE_SHARD = 16 * SHARD_SIZE
 MOST_SHARDS = 4096
+# Fingerprints that a tree is grown from, for each shard wanted.
+SAMPLED = 32
 
 
 def simhash(text: bytes, words_per_shingle: int = 3) -> int:
@@ -154,28 +161,66 @@ def close_links(points: np.ndarray, ids: np.ndarray, radius: int) -> tuple[np.nd
     return np.concatenate(a), np.concatenate(b)
 
 
+def _dealt(batch: pa.RecordBatch, tree: list, radius: int) -> pa.RecordBatch:
+    """The fingerprints of ``batch`` under the number of each shard they go to."""
+    rows, shards = shards_of(batch.column("fp").to_numpy().view(np.uint64), tree, radius)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(shards), batch.column("fp").take(rows), batch.column("rep").take(rows)], ["shard", "fp", "rep"]
+    )
+
+
+def small_shards(shards: DataFrame, radius: int) -> DataFrame:
+    """``shards`` (``shard``, ``fp``, ``rep``) with the large ones split until
+    none is left that a split makes clearly smaller."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, seen = [], 0
+        for batch in batches:
+            first.append(batch)
+            seen += len(batch)
+            if seen >= SAMPLED * MOST_SHARDS:
+                break
+        shard, held = (first[0].column(c)[0].as_py() for c in ("shard", "held"))
+        wanted = min(MOST_SHARDS, 1 + held // SHARD_SIZE)
+        points = np.concatenate([b.column("fp").to_numpy() for b in first]).view(np.uint64)
+        tree = grow_tree(points, radius, len(points) / wanted)
+        for batch in chain(first, batches):
+            part = _dealt(batch, tree, radius)
+            same = [pa.array(np.full(len(part), v)) for v in (shard, not tree)]
+            yield pa.RecordBatch.from_arrays([same[0], *part.columns, same[1]], ["shard", "part", "fp", "rep", "whole"])
+
+    ready = []
+    while True:
+        sizes = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("held"))
+        large = staged(sizes.where(F.col("held") > LARGE_SHARD), "large-shards")
+        if large.isEmpty():
+            return reduce(DataFrame.union, ready, shards)
+        ready.append(shards.join(large, "shard", "left_anti"))
+        parts = shards.join(large, "shard").groupBy("shard").applyInArrow(split, "shard long, part long, fp long, rep long, whole boolean")
+        parts = staged(parts.select(F.xxhash64("shard", "part").alias("shard"), "fp", "rep", "whole"), "shard-parts")
+        ready.append(parts.where("whole").drop("whole"))
+        shards = parts.where("NOT whole").drop("whole")
+
+
 def fingerprint_links(reps: DataFrame, radius: int) -> DataFrame:
     """Links ``a``, ``b`` between the ids of distinct fingerprints (columns
     ``fp``, ``rep``) that connect all pairs at most ``radius`` bits apart."""
     size = reps.count()
     wanted = min(MOST_SHARDS, 1 + size // SHARD_SIZE)
-    sample = reps.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(32 * wanted).toPandas()["fp"]
+    sample = reps.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(SAMPLED * wanted).toPandas()["fp"]
     tree = grow_tree(sample.to_numpy(np.int64).view(np.uint64), radius, len(sample) / wanted)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, shards = shards_of(batch.column("fp").to_numpy().view(np.uint64), tree, radius)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shards), batch.column("fp").take(rows), batch.column("rep").take(rows)], ["shard", "fp", "rep"]
-            )
+            yield _dealt(batch, tree, radius)
 
     def link(shard: pa.Table) -> pa.Table:
         points = shard.column("fp").to_numpy().view(np.uint64)
         a, b = close_links(points, shard.column("rep").to_numpy(), radius)
         return pa.table({"a": a, "b": b})
 
-    routed = reps.select("fp", "rep").mapInArrow(route, "shard long, fp long, rep long")
-    return routed.groupBy("shard").applyInArrow(link, "a long, b long")
+    shards = staged(reps.select("fp", "rep").mapInArrow(route, "shard long, fp long, rep long"), "shards")
+    return small_shards(shards, radius).groupBy("shard").applyInArrow(link, "a long, b long")
 
 
 def near_duplicates(

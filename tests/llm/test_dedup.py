@@ -98,8 +98,11 @@ def test_close_links_lose_no_pair(spread):
     assert components(len(points), zip(a, b)) == components(len(points), ids[near])
 
 
-def test_near_duplicates_match_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(simhash_dedup, "SHARD_SIZE", 60)
+@pytest.mark.parametrize("limits", [(60, 960, 4096), (20, 60, 4)])
+def test_near_duplicates_match_comparison_of_all_pairs(spark, monkeypatch, limits):
+    """With one tree, and with few shards a tree, so that shards are split again."""
+    for name, value in zip(("SHARD_SIZE", "LARGE_SHARD", "MOST_SHARDS"), limits):
+        monkeypatch.setattr(simhash_dedup, name, value)
     docs = read_table(spark, f"{data_root()}/sf0.01", "documents")
     texts = {r.doc_id: r.text for r in docs.collect()}
     ids = sorted(texts)
@@ -110,6 +113,26 @@ def test_near_duplicates_match_comparison_of_all_pairs(spark, monkeypatch):
     assert got == want
 
 
+def test_large_shards_are_split_again(spark, monkeypatch):
+    """Scattered fingerprints end in small shards, a crowd that no split helps
+    stays together, and no close pair is separated."""
+    for name, value in (("SHARD_SIZE", 50), ("LARGE_SHARD", 200), ("MOST_SHARDS", 4)):
+        monkeypatch.setattr(simhash_dedup, name, value)
+    rng = np.random.default_rng(8)
+    scattered = rng.integers(0, 2**63 - 1, 3000, np.int64)
+    near = scattered[:300] ^ (1 << rng.integers(0, 62, 300))
+    crowd = np.int64(5 << 40) ^ np.array([1 << i | 1 << j for i in range(30) for j in range(i)])
+    points = np.unique(np.concatenate([scattered, near, crowd]))
+    rows = spark.createDataFrame([(0, int(p), i) for i, p in enumerate(points)], "shard long, fp long, rep long")
+    shards = {}
+    for r in simhash_dedup.small_shards(rows, 2).collect():
+        shards.setdefault(r.shard, set()).add(r.fp)
+    assert set().union(*shards.values()) == set(points.tolist())
+    crowded = set(crowd.tolist())
+    assert max(len(s - crowded) for s in shards.values()) <= 200
+    assert all(any({a, b} <= s for s in shards.values()) for a, b in zip(scattered[:300].tolist(), near.tolist()))
+
+
 def test_simhash_of_short_texts():
     from xxhash import xxh64_intdigest
 
