@@ -37,9 +37,12 @@ INNER_SPACE = re.compile(f" (?:[{WHITE}]|$)")
 
 # Parts that a task remembers before it starts afresh; bounds its memory.
 MOST_REMEMBERED = 400_000
-# Pieces above this many bytes may merge several equal pairs in one round, and
-# so many of those rounds are kept in memory at once.
+# Pieces above this many bytes are encoded in overlapping windows of that size,
+# so many at a time.
 LONG_PIECE = 64
+WINDOWS = 2_000
+# Larger windows may merge several equal pairs in one round, and so many of those
+# rounds are kept in memory at once.
 ROUNDS = 64
 
 # Whether all occurrences of a pair in a piece may be merged at once: merging
@@ -68,7 +71,7 @@ WITH RECURSIVE step(piece, place, tok, done) AS (
 )
 SELECT piece, place, tok, done FROM step WHERE done ORDER BY place"""
 
-# The same for long pieces: a round merges every second pair of each run of
+# The same for larger windows: a round merges every second pair of each run of
 # the least pair where that is safe, and else the leftmost pair.
 CONTRACT_LONG = f"""
 WITH RECURSIVE step(round, piece, place, tok, done) AS (
@@ -126,6 +129,8 @@ class BytePairCodec:
         self.ranks = ranks
         self.split = regex.compile(SPLIT)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int32()), "chars": [t.decode("latin-1") for t in ranks]})
         halves = ((ranks.get(t[:n]), ranks.get(t[n:]), rank) for t, rank in ranks.items() for n in range(1, len(t)))
@@ -168,6 +173,53 @@ class BytePairCodec:
         tokens = np.concatenate([self.byte_ids[:0], *(rows["tok"] for rows in finished)])
         return tokens[np.argsort(piece, kind="stable")], np.bincount(piece, minlength=len(pieces))
 
+    def _merge_in_windows(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """The tokens of long pieces, in time that grows with their length.
+
+        Tokens are right if every two neighbours are what their own bytes give.
+        So where two overlapping windows have a token in common, the tokens up to
+        it from the first and those after it from the second are right together.
+        Windows that share no token are joined to one and encoded again.
+        """
+        step = LONG_PIECE // 2
+        spans = [[(at, min(at + LONG_PIECE, len(p))) for at in range(0, len(p) - step, step)] for p in pieces]
+        known: dict[bytes, np.ndarray] = {}
+        merged: dict[int, np.ndarray] = {}
+        while len(merged) < len(pieces):
+            left = [i for i in range(len(pieces)) if i not in merged]
+            new = list({pieces[i][a:b] for i in left for a, b in spans[i]} - known.keys())
+            for some, contract in (([t for t in new if len(t) <= LONG_PIECE], CONTRACT), ([t for t in new if len(t) > LONG_PIECE], CONTRACT_LONG)):
+                for at in range(0, len(some), WINDOWS):
+                    tokens, counts = self._merge(some[at : at + WINDOWS], contract)
+                    known.update(zip(some[at : at + WINDOWS], np.split(tokens, np.cumsum(counts)[:-1])))
+            for i in left:
+                joined, tokens = self._join_windows(spans[i], [known[pieces[i][a:b]] for a, b in spans[i]])
+                if len(joined) == len(spans[i]):
+                    merged[i] = tokens
+                spans[i] = joined
+        return [merged[i] for i in range(len(pieces))]
+
+    def _join_windows(self, spans: list[tuple[int, int]], windows: list[np.ndarray]) -> tuple[list[tuple[int, int]], np.ndarray]:
+        """The spans left after joining neighbours that share no token, and the
+        tokens of all windows one after the other, right if none was joined."""
+        joined, parts, before, start = [], [], None, -1
+        for (begin, end), tokens in zip(spans, windows):
+            # Each token's place in the piece, and its id.
+            own = begin + np.cumsum(self.sizes[tokens]) - self.sizes[tokens] << 32 | tokens
+            if before is not None:
+                common = np.intersect1d(before[before >= begin << 32], own, assume_unique=True)
+                if not len(common):
+                    joined[-1], before = (joined[-1][0], end), None
+                    continue
+                cut = common[len(common) // 2]
+                parts.append(before[(before > start) & (before <= cut)])
+                start = cut
+            joined.append((begin, end))
+            before = own
+        if before is not None:
+            parts.append(before[before > start])
+        return joined, (np.concatenate(parts or [self.starts[:0]]) & 0xFFFFFFFF).astype(np.int32)
+
     def _learn(self, parts: list[str]) -> None:
         """Remember the tokens of ``parts``, the newest numbered parts."""
         numbers = Numbered()
@@ -176,11 +228,14 @@ class BytePairCodec:
         whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int32)
         size = np.fromiter(map(len, pieces), np.int64, len(pieces))
         tokens, starts, lengths = whole, np.arange(len(pieces)), np.ones(len(pieces), np.int64)
-        for some, contract in (((whole < 0) & (size <= LONG_PIECE), CONTRACT), ((whole < 0) & (size > LONG_PIECE), CONTRACT_LONG)):
-            at = np.flatnonzero(some)
-            more, lengths[at] = self._merge([pieces[i] for i in at], contract)
-            starts[at] = len(tokens) + np.cumsum(lengths[at]) - lengths[at]
-            tokens = np.concatenate([tokens, more])
+        at = np.flatnonzero((whole < 0) & (size <= LONG_PIECE))
+        more, lengths[at] = self._merge([pieces[i] for i in at], CONTRACT)
+        long = np.flatnonzero((whole < 0) & (size > LONG_PIECE))
+        windowed = self._merge_in_windows([pieces[i] for i in long])
+        lengths[long] = list(map(len, windowed))
+        at = np.concatenate([at, long])
+        starts[at] = len(tokens) + np.cumsum(lengths[at]) - lengths[at]
+        tokens = np.concatenate([tokens, more, *windowed])
         per_part = np.fromiter(map(len, cut), np.int64, len(cut))
         order = np.fromiter(chain.from_iterable(cut), np.int64, per_part.sum())
         before = np.concatenate([[0], np.cumsum(lengths[order])])

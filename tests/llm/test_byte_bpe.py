@@ -44,6 +44,18 @@ def test_codec_equals_the_library(ranks, library):
     assert codec.decode(ids) == [t.encode() for t in texts]
 
 
+def test_long_pieces_equal_the_library(ranks, library):
+    """Pieces without a space: random and repeated letters, words run together,
+    lines of signs and other scripts, from just above the window size."""
+    rng, codec = random.Random(6), BytePairCodec(ranks)
+    words = "the of and to in is that for it was on are as with his they at be this have from".split()
+    kinds = ["ab", "ACGT", "etaoinshrdlu", words, "漢字の語ж", ["abc"], ["-" * 7, "=" * 40, "*"]]
+    texts = ["".join(rng.choice(kinds[i % 7]) for _ in range(rng.randrange(30, 500))) for i in range(350)]
+    texts.append("".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(50_000)))
+    for text, got in zip(texts, codec.encode(texts)):
+        assert got.tolist() == library.encode_ordinary(text), text[:80]
+
+
 def test_documents_keep_their_columns_and_round_trip(spark, library):
     docs = read_table(spark, f"{data_root()}/odd", "documents")
     got = encode_documents(docs.selectExpr("*", "'x' AS decoded"), batch_chars=50_000)
