@@ -18,6 +18,9 @@ from skyfact.session import checkpoint_dir
 # Most rows of one group that are numbered in one task.
 ROWS_PER_TASK = 1 << 20
 
+# Most keys that a task holds to tell the rows with a repeated key from the rest.
+KEYS_PER_TASK = 1 << 22
+
 # ``monotonically_increasing_id`` holds the partition above this bit and the
 # row's place in it below.
 _PLACE_BITS = 33
@@ -76,6 +79,25 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
+def split_repeated(df: DataFrame, key_cols: list[str], most_keys: int = KEYS_PER_TASK) -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their key, and all other rows. NULLs are equal,
+    and so are NaNs.
+
+    Only a hash of each key is shuffled. The hashes that occur more than once go
+    to every task, so rows that are alone stay where they are, whole. Different
+    keys with the same hash are among the other rows, which a caller still has to
+    group by key. With more than ``most_keys`` repeated hashes, all rows are.
+    """
+    checkpoint_dir(df.sparkSession)
+    key = F.xxhash64(*[F.col(f"`{c}`") for c in key_cols])
+    hashes = df.select(key.alias("__key")).groupBy("__key").agg(F.count(F.lit(1)).alias("__n"))
+    repeated = hashes.where("__n > 1").select("__key").checkpoint()
+    if repeated.count() > most_keys:
+        return df.limit(0), df
+    keyed, repeated = df.withColumn("__key", key), F.broadcast(repeated)
+    return tuple(keyed.join(repeated, "__key", how).select(*[F.col(f"`{c}`") for c in df.columns]) for how in ("left_anti", "left_semi"))
+
+
 def number_within_groups(
     df: DataFrame,
     name: str,

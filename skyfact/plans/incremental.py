@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL, clean_flights
+from skyfact.operators.keys import split_repeated
 from skyfact.schema import NATURAL_FLIGHT_KEY, known_first
 
 _DATA = "data"
@@ -90,16 +91,29 @@ def incremental_clean_load(raw: DataFrame, target_dir: str, files_per_pass: int
 # ---------------------------------------------------------------- current state by natural key
 
 
+def single_and_latest(
+    rows: DataFrame,
+    key: list[str] = NATURAL_FLIGHT_KEY,
+    version: tuple[str, ...] = ("src_file", "row_idx"),
+) -> tuple[DataFrame, DataFrame]:
+    """One row per key (NULLs equal, text exact), the one with the greatest
+    ``version`` tuple, in two parts: rows that are alone with their key, which
+    stay in the tasks that read them, and the latest rows of the other keys.
+    ``max_by`` is combined map-side, so a key delivered a million times costs
+    one row per task before the shuffle."""
+    single, repeated = split_repeated(rows, key)
+    best = F.max_by(F.struct(*[F.col(c) for c in rows.columns]), F.struct(*[F.col(c) for c in version]))
+    return single, repeated.groupBy(*key).agg(best.alias("_row")).select("_row.*")
+
+
 def latest_by_key(
     rows: DataFrame,
     key: list[str] = NATURAL_FLIGHT_KEY,
     version: tuple[str, ...] = ("src_file", "row_idx"),
 ) -> DataFrame:
-    """One row per key (NULLs equal, text exact): the row with the greatest
-    ``version`` tuple. ``max_by`` is combined map-side, so a key delivered a
-    million times costs one row per task before the shuffle."""
-    best = F.max_by(F.struct(*[F.col(c) for c in rows.columns]), F.struct(*[F.col(c) for c in version]))
-    return rows.groupBy(*key).agg(best.alias("_row")).select("_row.*")
+    """Both parts of ``single_and_latest`` together."""
+    single, latest = single_and_latest(rows, key, version)
+    return single.union(latest)
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame) -> DataFrame:
