@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL, clean_flights
 from skyfact.operators.facts import airport_day_measures
-from skyfact.plans.incremental import MONTH, NO_DATE, flight_month, latest_by_key, merge_latest, read_or_none
+from skyfact.plans.incremental import MONTH, NO_DATE, flight_month, read_or_none, single_and_latest
 from skyfact.schema import known_first
 
 DELIVERED, CURRENT, OPERATIONS = "delivered", "current", "operations"
@@ -62,10 +62,15 @@ def _read(spark: SparkSession, target: str, table: str, places: Iterable[tuple[s
     return spark.read.option("mergeSchema", "true").parquet(*paths) if paths else None
 
 
+def _together(rows: DataFrame) -> DataFrame:
+    """``rows``, which have a month column, with small months in one task and
+    large ones in several."""
+    return rows.hint("rebalance", F.col(MONTH))
+
+
 def _write_by_month(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows``, which have a month column, in one folder per month:
-    small months by one task, large ones by several."""
-    rows.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(path)
+    """Write ``rows`` in one folder per month."""
+    rows.write.partitionBy(MONTH).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -73,15 +78,19 @@ def _months(rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select(MONTH).distinct().collect()]
 
 
-def _commit(spark: SparkSession, target: str, state: WarehouseState, folder: str, flights: DataFrame | None, touched: list[str], added: list[str], removed: list[str]) -> None:
-    """Write the current ``flights`` of the touched months and their
-    airport-days, then log the step."""
+def _commit(spark: SparkSession, target: str, state: WarehouseState, folder: str, versions: DataFrame | None, touched: list[str], added: list[str], removed: list[str]) -> None:
+    """Write the current flights of the touched months, picked from their
+    ``versions``, and their airport-days, then log the step.
+
+    The versions are read from files that hold one month each. So flights with
+    one version are written by the tasks that read them."""
     filled = []
-    if flights is not None:
-        current = _write_by_month(flights.withColumn(MONTH, flight_month()), f"{target}/{CURRENT}/{folder}")
+    if versions is not None:
+        single, latest = (part.withColumn(MONTH, flight_month()) for part in single_and_latest(versions))
+        current = _write_by_month(single.union(_together(latest)), f"{target}/{CURRENT}/{folder}")
         filled = _months(current)
         days = airport_day_measures(current).withColumn(MONTH, F.date_format("ID_Tiempo", "yyyy-MM"))
-        _write_by_month(days, f"{target}/{OPERATIONS}/{folder}")
+        _write_by_month(_together(days), f"{target}/{OPERATIONS}/{folder}")
     row = (state.step + 1, folder, added, removed, filled, sorted(set(touched) - set(filled)))
     spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{target}/{_LOG}")
 
@@ -115,11 +124,13 @@ def apply_deliveries(raw: DataFrame, target: str, files_per_step: int | None = N
         state = warehouse_state(spark, target)
         folder = _new_folder(state)
         rows = clean_flights(raw.where(F.col("src_file").isin(files))).withColumn(MONTH, flight_month())
-        delivered = _write_by_month(rows, f"{target}/{DELIVERED}/{folder}")
+        delivered = _write_by_month(_together(rows), f"{target}/{DELIVERED}/{folder}")
         touched = _months(delivered)
         before = _read(spark, target, CURRENT, [(m, d) for m, d in state.months.items() if m in touched])
-        flights = merge_latest(before, delivered.drop(MONTH)) if touched else None
-        _commit(spark, target, state, folder, flights, touched, files, [])
+        versions = delivered.drop(MONTH) if touched else None
+        if before is not None:
+            versions = before.unionByName(versions, allowMissingColumns=True)
+        _commit(spark, target, state, folder, versions, touched, files, [])
     return [f for files in steps for f in files]
 
 
@@ -143,7 +154,7 @@ def withdraw_deliveries(spark: SparkSession, target: str, files: list[str]) -> l
     gone = delivered(set(removed))
     touched = [] if gone is None else _months(gone.withColumn(MONTH, flight_month()))
     rest = delivered(set(state.files) - set(removed), set(touched))
-    _commit(spark, target, state, _new_folder(state), None if rest is None else latest_by_key(rest), touched, [], removed)
+    _commit(spark, target, state, _new_folder(state), rest, touched, [], removed)
     return removed
 
 
