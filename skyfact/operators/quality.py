@@ -22,7 +22,7 @@ from skyfact.functions.expressions import (
 )
 from skyfact.operators.cleaning import CLEANED_ROWS_SQL as _CLEAN
 from skyfact.operators.cleaning import reject_reason
-from skyfact.operators.keys import ROWS_PER_TASK, number_within_groups
+from skyfact.operators.keys import ROWS_PER_TASK, number_within_groups, split_repeated
 from skyfact.schema import CAUSE_COLUMNS, NATURAL_FLIGHT_KEY, RAW_FLIGHT_COLUMNS, RAW_FLIGHT_NAMES
 
 
@@ -34,11 +34,13 @@ def _rows():
 def drop_exact_repeats(raw: DataFrame, order_col: str = "row_idx") -> DataFrame:
     """Keep one record per group of records equal in every column but
     ``order_col`` (NULL equals NULL, NaN equals NaN): the one with the
-    smallest ``order_col``. The group key is every other column and the
-    only aggregate is ``min``, so a group of a million copies is reduced
-    map-side to one row per task before the shuffle."""
+    smallest ``order_col``. Only records that may have repeats are grouped.
+    Their group key is every other column and the only aggregate is ``min``,
+    so a group of a million copies is reduced map-side to one row per task
+    before the shuffle."""
     others = [c for c in raw.columns if c != order_col]
-    return raw.groupBy(*others).agg(F.min(order_col).alias(order_col)).select(*raw.columns)
+    single, repeated = split_repeated(raw, others)
+    return single.union(repeated.groupBy(*others).agg(F.min(order_col).alias(order_col)).select(*raw.columns))
 
 
 def unknown_reference_codes(raw: DataFrame, airports: DataFrame, carriers: DataFrame) -> DataFrame:
