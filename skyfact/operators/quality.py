@@ -103,12 +103,13 @@ def duplicate_flight_keys(raw: DataFrame) -> DataFrame:
     Versions and files are each counted in two steps (by key and value, then
     per key), which combine map-side, so even one key holding a third of all
     records never gathers its records, files or versions in one place. Keys
-    with a single record are dropped before the two counts are joined.
+    with a single record are left out before any record is shuffled.
     """
     key = NATURAL_FLIGHT_KEY
+    _, repeated = split_repeated(raw, key)
 
     def per_key(values: list[str], name: str) -> DataFrame:
-        distinct = raw.groupBy(*key, *[c for c in values if c not in key]).agg(_rows().alias("_n"))
+        distinct = repeated.groupBy(*key, *[c for c in values if c not in key]).agg(_rows().alias("_n"))
         return distinct.groupBy(*key).agg(F.sum("_n").alias("registros"), _rows().alias(name)).where("registros > 1")
 
     versions = per_key([c for c in raw.columns if c not in ("row_idx", "src_file")], "versiones")
