@@ -41,9 +41,8 @@ OTHER_FORMATS = "^(" + "|".join([
 # Grouped like a card number; without a valid check digit it is none.
 CARD_FORMAT = r"^(?!00)[0-9](?:[\x20-]?[0-9]){12,18}$"
 
-# Proposals that the trees are fitted on at most, about; a third of them set
+# The trees are fitted on two thirds of the labelled proposals. The others set
 # the threshold, which this share of the confirmed ones must reach.
-FITTED_PROPOSALS = 20_000
 RECALL = 0.95
 
 SPAN = "struct<start:int,end:int,text:string,before:string,after:string>"
@@ -120,22 +119,17 @@ def _likely(proposals: DataFrame) -> DataFrame | None:
     sizes = dict(proposals.where("label IS NOT NULL").groupBy("label").count().collect())
     if len(sizes) < 2:
         return None
-    share = FITTED_PROPOSALS / sum(sizes.values())
-    draw = F.pmod(F.xxhash64("text", "row", "start"), F.lit(3_000_000)) / 3_000_000
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(proposals)
     held_out = F.pmod(F.xxhash64("row", "start", F.lit("held out")), F.lit(3)) == 0
     # Both labels weigh the same, whatever a corpus has more of.
     weight = F.when(F.col("label") == 1, sizes[0.0] / sizes[1.0]).otherwise(1.0)
-    sample = staged(
-        assembled.where(F.col("label").isNotNull() & (draw < share)).select("features", "label", weight.alias("weight"), held_out.alias("held_out")),
-        "proposals",
-    )
-    fitting = sample.where("NOT held_out")
+    labelled = assembled.where("label IS NOT NULL").select("features", "label", weight.alias("weight"), held_out.alias("held_out"))
+    fitting = labelled.where("NOT held_out")
     if fitting.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=8, maxDepth=4, seed=7, weightCol="weight").fit(fitting)
     chance = vector_to_array("probability")[1]
-    lowest = model.transform(sample.where("held_out AND label = 1")).agg(F.percentile(chance, F.lit(1 - RECALL))).first()[0]
+    lowest = model.transform(labelled.where("held_out AND label = 1")).agg(F.percentile(chance, F.lit(1 - RECALL))).first()[0]
     threshold = 0.5 if lowest is None else max(0.5, lowest - 1e-9)
     return model.transform(assembled.where("label IS NULL")).where(chance >= threshold)
 

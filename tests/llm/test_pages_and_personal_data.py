@@ -7,6 +7,7 @@ import time
 from html import unescape
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyfact.llm import personal_data
 from skyfact.llm.html_extraction import extract_text, main_path, page_main_texts, page_texts
@@ -148,7 +149,9 @@ def test_very_long_runs(spark):
     assert time.time() - start < 120
 
 
-def test_trees_learn_from_a_small_table(spark, monkeypatch):
+@pytest.fixture
+def fitted(monkeypatch):
+    """The number of rows of each fit."""
     fitted = []
 
     class Recorded(personal_data.GBTClassifier):
@@ -157,11 +160,22 @@ def test_trees_learn_from_a_small_table(spark, monkeypatch):
             return super()._fit(rows)
 
     monkeypatch.setattr(personal_data, "GBTClassifier", Recorded)
+    return fitted
+
+
+def test_trees_learn_from_a_small_table(spark, fitted):
     rows = [(i, f"Call +49 30 55501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60)]
     personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert len(fitted) == 1 and 60 < fitted[0] < 100
 
 
+def test_trees_learn_from_every_labelled_proposal(spark, fitted):
+    """Made-up phone numbers and dates, 48,000 in all; a third is held out."""
+    text = F.format_string("Call +49 30 555%05d before 2024-03-%02d.", "id", F.col("id") % 28 + 1)
+    personal_data.find_personal_data(spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text"))).collect()
+    assert len(fitted) == 1 and 31_000 < fitted[0] < 33_000
+
+
 def test_finds_a_common_format_that_no_pattern_confirms(spark):
     phones = [(i, f"Call +49 30 55501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60)]
     others = [(i, f"Call 0049 30 5501{i:02} before 2024-03-{i % 28 + 1:02}.") for i in range(60, 99)]
