@@ -55,7 +55,9 @@ def read_committed(spark: SparkSession, target_dir: str) -> DataFrame:
     return known_first(data.join(log.select("src_file").distinct(), "src_file", "left_semi"))
 
 
-def incremental_clean_load(raw: DataFrame, target_dir: str, files_per_pass: int | None = None, max_files: int | None = None) -> list[str]:
+def incremental_clean_load(
+    raw: DataFrame, target_dir: str, files_per_pass: int | None = None, max_files: int | None = None, together: bool = False
+) -> list[str]:
     """Clean the delivery files not yet committed and commit them one by one,
     in ascending file-name order. Returns the files committed by this call,
     at most ``max_files`` if given.
@@ -63,7 +65,8 @@ def incremental_clean_load(raw: DataFrame, target_dir: str, files_per_pass: int
     All pending files, or ``files_per_pass`` at a time, are cleaned and written
     in one pass over ``raw``, each into a partition of its own. A file counts
     once its name is in the commit log. Whatever a stopped run wrote without
-    committing is replaced by the next one. The list of delivery files is small
+    committing is replaced by the next one. With ``together`` the tasks that read
+    ``raw`` have the rows of a file together, and write them without a shuffle. The list of delivery files is small
     (one per month and re-send), so it is read to the driver.
     """
     spark = raw.sparkSession
@@ -76,7 +79,7 @@ def incremental_clean_load(raw: DataFrame, target_dir: str, files_per_pass: int
         batch = pending[i : i + size]
         rows = clean_flights(raw.where(F.col("src_file").isin(batch)))
         (
-            rows.hint("rebalance", F.col("src_file"))
+            (rows if together else rows.hint("rebalance", F.col("src_file")))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("src_file")

@@ -168,6 +168,14 @@ def test_incremental_load_survives_stops(spark, raw, scratch_dir):
     _same(got, clean_flights(raw), CLEAN_FLIGHT_NAMES)
 
 
+def test_files_read_whole_are_loaded_as_they_are(spark, raw, scratch_dir):
+    """Every delivery file is with one task, so it gives one file."""
+    incremental.incremental_clean_load(raw.repartition("src_file"), scratch_dir, together=True)
+    _same(incremental.read_committed(spark, scratch_dir), clean_flights(raw), CLEAN_FLIGHT_NAMES)
+    files = clean_flights(raw).select("src_file").distinct().count()
+    assert len(spark.read.parquet(f"{scratch_dir}/data").inputFiles()) == files
+
+
 def test_merges_file_by_file_equal_one_merge(spark, raw, scratch_dir):
     clean = clean_flights(raw)
     files = sorted(r[0] for r in raw.select("src_file").distinct().collect())[:12]
