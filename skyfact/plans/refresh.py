@@ -28,6 +28,9 @@ from skyfact.schema import known_first
 
 DELIVERED, CURRENT, OPERATIONS = "delivered", "current", "operations"
 _LOG = "_log"
+
+# Fewest rows of a delivery file and month that a task writes where it read them.
+ROWS_IN_PLACE = 10_000
 _LOG_SCHEMA = "step long, folder string, added array<string>, removed array<string>, filled array<string>, emptied array<string>"
 
 
@@ -74,6 +77,21 @@ def _write_by_month(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _write_deliveries(rows: DataFrame, path: str, least: int = ROWS_IN_PLACE) -> DataFrame:
+    """Write cleaned ``rows`` in one folder per month.
+
+    Most flights of a delivery file are from one month. The tasks that read them
+    write them, so that they aren't shuffled. Only where such a task would have
+    fewer than ``least`` rows of a file and month, on average, are these rows
+    first brought together, so that late flights don't end in many small files.
+    """
+    place = F.concat(F.col(MONTH), F.lit("/"), F.col("src_file"))
+    held = rows.select(place.alias("place"), F.spark_partition_id().alias("task")).groupBy("place", "task").count()
+    many = held.groupBy("place").agg(F.avg("count").alias("held")).where(F.col("held") >= least)
+    in_place = place.isin([r.place for r in many.collect()])
+    return _write_by_month(rows.where(in_place).union(_together(rows.where(~in_place))), path)
+
+
 def _months(rows: DataFrame) -> list[str]:
     return [r[0] for r in rows.select(MONTH).distinct().collect()]
 
@@ -124,7 +142,7 @@ def apply_deliveries(raw: DataFrame, target: str, files_per_step: int | None = N
         state = warehouse_state(spark, target)
         folder = _new_folder(state)
         rows = clean_flights(raw.where(F.col("src_file").isin(files))).withColumn(MONTH, flight_month())
-        delivered = _write_by_month(_together(rows), f"{target}/{DELIVERED}/{folder}")
+        delivered = _write_deliveries(rows, f"{target}/{DELIVERED}/{folder}")
         touched = _months(delivered)
         before = _read(spark, target, CURRENT, [(m, d) for m, d in state.months.items() if m in touched])
         versions = delivered.drop(MONTH) if touched else None

@@ -94,6 +94,19 @@ def test_rows_of_a_stopped_step_are_not_read(spark, warehouse, monkeypatch):
     assert_same_rows(_operations(spark, warehouse), _full_build(raw, files))
 
 
+@pytest.mark.parametrize(("least", "moved"), [(500, 40), (5000, 4000)])
+def test_only_sparse_months_are_brought_together(spark, warehouse, monkeypatch, least, moved):
+    """Four made-up files of 1,000 flights, of which every hundredth is late."""
+    file = (F.col("id") / 1000).cast("int")
+    month = F.when(F.col("id") % 100 == 0, "2021-04").otherwise(F.concat(F.lit("2021-0"), file + 5))
+    rows = spark.range(0, 4000, 1, 4).select("id", F.concat(F.lit("f"), file).alias("src_file"), month.alias(refresh.MONTH))
+    shuffled, together = [], refresh._together
+    monkeypatch.setattr(refresh, "_together", lambda part: shuffled.append(part.count()) or together(part))
+    written = refresh._write_deliveries(rows, warehouse, least)
+    assert shuffled == [moved]
+    assert_same_rows([tuple(r) for r in written.collect()], [tuple(r) for r in rows.collect()])
+
+
 def test_matches_reference_sql(spark, warehouse):
     refresh.apply_deliveries(flight_records(spark, f"{data_root()}/sf0.01"), warehouse)
     want = duck(f"{data_root()}/sf0.01").sql(refresh.REFRESHED_OPERATIONS_SQL)
